@@ -3,7 +3,7 @@ group holding a large share of the rows is reduced map-side before the shuffle."
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridewatch.operators.windows import tumble
@@ -57,3 +57,27 @@ def wait_profile(df: DataFrame, key: str = "status") -> DataFrame:
         F.count_if(w > 0).alias("n_positive_wait"),
         F.count_if(F.col("event_time").isNull()).alias("n_null_time"),
     )
+
+
+def lower_median_stats(df: DataFrame, group_cols: list[str], value: str, prefix: str) -> DataFrame:
+    """Per group: n, min, max and the exact ceil(n/2)-th smallest value.
+
+    The median is found from a histogram: rows are first counted per
+    (group, value), which a map-side combine shrinks to the number of distinct
+    values, and a running count over that histogram picks the first value
+    whose cumulative count reaches ceil(n/2).  No group's rows are gathered
+    into one buffer.
+    """
+    hist = df.where(F.col(value).isNotNull()).groupBy(*group_cols, value).agg(
+        F.count(F.lit(1)).alias("_c")
+    )
+    by_group = Window.partitionBy(*group_cols)
+    running = by_group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hist = hist.withColumn("_n", F.sum("_c").over(by_group)).withColumn("_cum", F.sum("_c").over(running))
+    need = F.ceil(F.col("_n") / F.lit(2))
+    return hist.groupBy(*group_cols).agg(
+        F.first("_n").alias("n"),
+        F.min(value).alias(f"min_{prefix}"),
+        F.min(F.when(F.col("_cum") >= need, F.col(value))).alias(f"median_{prefix}"),
+        F.max(value).alias(f"max_{prefix}"),
+    )
