@@ -17,13 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridewatch.functions.json_fields import (
-    MESSAGE_FIELDS,
-    field_int,
-    field_text,
-    is_json_null,
-    parse_json_object,
-)
+from ridewatch.functions.json_fields import field_int, is_json_null
 from ridewatch.functions.times import epoch_text_to_timestamp
 
 UPDATE_COLUMNS = [
@@ -39,19 +33,52 @@ RAW_RIDE_COLUMNS = ["entityId", "name", "status", "waitTime", "event_time"]
 WATERMARK_DELAY = "5 seconds"
 
 
+# Declared message schema: text fields read as text (another JSON value gives
+# its JSON text), waitTime kept as Variant for the integer conversion rules.
+MESSAGE_SCHEMA = (
+    "entityId string, timestamp_ms string, status string, name string, "
+    "waitTime variant, entityType string, _corrupt string"
+)
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+
+
+def _fields(value: Column) -> Column:
+    """The declared fields of a message, read in one streaming pass."""
+    return F.from_json(value.cast("string"), MESSAGE_SCHEMA, _JSON_OPTIONS)
+
+
+def _is_valid_json(value: Column) -> Column:
+    """Valid UTF-8 text holding exactly one JSON value."""
+    text = value.cast("string")
+    return F.coalesce(
+        F.is_valid_utf8(text) & F.try_parse_json(F.when(F.is_valid_utf8(text), text)).isNotNull(),
+        F.lit(False),
+    )
+
+
 def _message(value: Column) -> Column:
-    return parse_json_object(value, MESSAGE_FIELDS)
+    """The message's fields, or NULL unless the value is a valid JSON object."""
+    fields = _fields(value)
+    return F.when(_is_valid_json(value) & fields.getField("_corrupt").isNull(), fields)
+
+
+def _readable(df: DataFrame, keep: list[str], value: Column) -> DataFrame:
+    """One row per record whose value is a JSON object, with column ``_m``.
+
+    The parse sits inside a generator, so a filter on its result cannot be
+    pushed below it and duplicated: each value is parsed once.
+    """
+    return df.select(*keep, F.explode(F.array_compact(F.array(_message(value)))).alias("_m"))
 
 
 def _typed_fields(m: str) -> list[Column]:
-    ts_text = field_text(F.col(f"{m}.timestamp_ms"))
     return [
-        field_text(F.col(f"{m}.entityId")).alias("entityId"),
-        ts_text.alias("timestamp_ms"),
-        field_text(F.col(f"{m}.status")).alias("status"),
-        field_text(F.col(f"{m}.name")).alias("name"),
+        F.col(f"{m}.entityId").alias("entityId"),
+        F.col(f"{m}.timestamp_ms").alias("timestamp_ms"),
+        F.col(f"{m}.status").alias("status"),
+        F.col(f"{m}.name").alias("name"),
         field_int(F.col(f"{m}.waitTime")).alias("waitTime"),
-        field_text(F.col(f"{m}.entityType")).alias("entityType"),
+        F.col(f"{m}.entityType").alias("entityType"),
     ]
 
 
@@ -62,8 +89,7 @@ def decode_lenient(records: DataFrame, keep: list[str] | None = None) -> DataFra
     offset).  Repeated records stay: each gives its own row.
     """
     keep = ["topic", "partition", "offset"] if keep is None else keep
-    parsed = records.select(*keep, _message(F.col("value")).alias("_m"))
-    typed = parsed.where(F.col("_m").isNotNull()).select(*keep, *_typed_fields("_m"))
+    typed = _readable(records, keep, F.col("value")).select(*keep, *_typed_fields("_m"))
     return typed.withColumn("event_time", epoch_text_to_timestamp(F.col("timestamp_ms")))
 
 
@@ -79,15 +105,13 @@ def rejection_reason(value: Column) -> Column:
     'bad_wait': an object whose waitTime is present, not null and not
     convertible to INT.  NULL values are not classified (they are skipped).
     """
-    as_text = value.cast("string")
-    parsed = F.try_parse_json(F.when(F.is_valid_utf8(as_text), as_text))
-    obj = parse_json_object(value, MESSAGE_FIELDS)
-    wait = obj.getField("waitTime")
+    fields = _fields(value)
+    wait = fields.getField("waitTime")
     bad_wait = wait.isNotNull() & ~is_json_null(wait) & field_int(wait).isNull()
     return (
         F.when(value.isNull(), F.lit(None))
-        .when(parsed.isNull(), F.lit("malformed"))
-        .when(obj.isNull(), F.lit("not_object"))
+        .when(~_is_valid_json(value), F.lit("malformed"))
+        .when(fields.getField("_corrupt").isNotNull(), F.lit("not_object"))
         .when(bad_wait, F.lit("bad_wait"))
     )
 
@@ -124,20 +148,20 @@ def decode_strict(records: DataFrame, on_bad: str = "fail") -> DataFrame:
         # Every output field reads the checked message, so no projection or
         # filter can skip the check.
         message = F.when(F.col("_reason").isNotNull(), F.raise_error(msg)).otherwise(
-            _message(F.col("value"))
+            _fields(F.col("value"))
         )
     elif on_bad == "skip":
         base = base.where(F.col("_reason").isNull())
-        message = _message(F.col("value"))
+        message = _fields(F.col("value"))
     else:
         raise ValueError("on_bad must be 'fail' or 'skip'")
     typed = base.select(
         "topic", "partition", "offset", "timestamp", message.alias("_m")
     ).select(
         "topic", "partition", "offset",
-        field_text(F.col("_m.entityId")).alias("entityId"),
-        field_text(F.col("_m.name")).alias("name"),
-        field_text(F.col("_m.status")).alias("status"),
+        F.col("_m.entityId").alias("entityId"),
+        F.col("_m.name").alias("name"),
+        F.col("_m.status").alias("status"),
         field_int(F.col("_m.waitTime")).alias("waitTime"),
         F.col("timestamp").alias("event_time"),
     )
