@@ -10,7 +10,7 @@ from ridewatch.session import new_run_dir
 from ridewatch.sinks.tables import append_records
 from ridewatch.sinks.topic import TopicSink, write_topic_records
 from ridewatch.sources import snapshots
-from ridewatch.sources.tables import read_table
+from ridewatch.sources.tables import read_table, spread_scan
 
 INGEST_COLUMNS = [
     "snapshot_id", "entity_index", "key", "value",
@@ -18,9 +18,14 @@ INGEST_COLUMNS = [
 ]
 
 
+def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed feed documents spread over all cores, ready for parsing."""
+    return spread_scan(spark, read_table(spark, data_dir, "feed_snapshots"))
+
+
 def snapshot_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events the poller publishes for every landed document."""
-    return snapshots.flatten_snapshots(read_table(spark, data_dir, "feed_snapshots"))
+    return snapshots.flatten_snapshots(documents(spark, data_dir))
 
 
 def ingest_snapshots(spark: SparkSession, data_dir: str, sink: TopicSink | None = None) -> DataFrame:
@@ -36,14 +41,14 @@ def ingest_snapshots(spark: SparkSession, data_dir: str, sink: TopicSink | None
 
 def snapshot_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: entities before filtering, beside the events kept."""
-    return snapshots.entity_counts(read_table(spark, data_dir, "feed_snapshots"))
+    return snapshots.entity_counts(documents(spark, data_dir))
 
 
 def snapshot_rejects(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Write documents that yield nothing (missing, malformed, not an object)
     to a quarantine table and return it."""
     path = quarantine_path or new_run_dir(spark, "snapshot_rejects") + "/quarantine"
-    docs = read_table(spark, data_dir, "feed_snapshots")
+    docs = documents(spark, data_dir)
     rejects = docs.withColumn("reason", snapshots.rejection_reason(F.col("payload"))).where(
         F.col("reason").isNotNull()
     )

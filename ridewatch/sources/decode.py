@@ -56,19 +56,28 @@ def _is_valid_json(value: Column) -> Column:
     )
 
 
-def _message(value: Column) -> Column:
-    """The message's fields, or NULL unless the value is a valid JSON object."""
-    fields = _fields(value)
-    return F.when(_is_valid_json(value) & fields.getField("_corrupt").isNull(), fields)
+def _parsed(records: DataFrame, keep: list[str]) -> DataFrame:
+    """Each record's ``keep`` columns with ``_m``, its declared fields, and
+    ``_valid``, whether the value is valid UTF-8 text holding one JSON value.
 
+    Both come out of one generator call per record, so the value is parsed
+    once, and filters on them stay above it: they can be neither pushed below
+    a repartition nor evaluated twice.
+    """
+    value = F.col("value")
+    parsed = F.struct(_fields(value).alias("_m"), _is_valid_json(value).alias("_valid"))
+    return records.select(*keep, F.inline(F.array(parsed)))
 
-def _readable(df: DataFrame, keep: list[str], value: Column) -> DataFrame:
-    """One row per record whose value is a JSON object, with column ``_m``.
 
-    The parse sits inside a generator, so a filter on its result cannot be
-    pushed below it and duplicated: each value is parsed once.
-    """
-    return df.select(*keep, F.explode(F.array_compact(F.array(_message(value)))).alias("_m"))
+def _reason(m: Column, valid: Column) -> Column:
+    """The rejection reason of a parsed non-NULL value (see ``rejection_reason``)."""
+    wait = m.getField("waitTime")
+    bad_wait = wait.isNotNull() & ~is_json_null(wait) & field_int(wait).isNull()
+    return (
+        F.when(~valid, F.lit("malformed"))
+        .when(m.getField("_corrupt").isNotNull(), F.lit("not_object"))
+        .when(bad_wait, F.lit("bad_wait"))
+    )
 
 
 def _typed_fields(m: str) -> list[Column]:
@@ -89,7 +98,8 @@ def decode_lenient(records: DataFrame, keep: list[str] | None = None) -> DataFra
     offset).  Repeated records stay: each gives its own row.
     """
     keep = ["topic", "partition", "offset"] if keep is None else keep
-    typed = _readable(records, keep, F.col("value")).select(*keep, *_typed_fields("_m"))
+    readable = _parsed(records, keep).where(F.col("_valid") & F.col("_m._corrupt").isNull())
+    typed = readable.select(*keep, *_typed_fields("_m"))
     return typed.withColumn("event_time", epoch_text_to_timestamp(F.col("timestamp_ms")))
 
 
@@ -105,25 +115,15 @@ def rejection_reason(value: Column) -> Column:
     'bad_wait': an object whose waitTime is present, not null and not
     convertible to INT.  NULL values are not classified (they are skipped).
     """
-    fields = _fields(value)
-    wait = fields.getField("waitTime")
-    bad_wait = wait.isNotNull() & ~is_json_null(wait) & field_int(wait).isNull()
-    return (
-        F.when(value.isNull(), F.lit(None))
-        .when(~_is_valid_json(value), F.lit("malformed"))
-        .when(fields.getField("_corrupt").isNotNull(), F.lit("not_object"))
-        .when(bad_wait, F.lit("bad_wait"))
-    )
+    return F.when(value.isNotNull(), _reason(_fields(value), _is_valid_json(value)))
 
 
 def quarantine_records(records: DataFrame) -> DataFrame:
     """Records strict decoding rejects, with their reason."""
-    return (
-        records.select(
-            "topic", "partition", "offset", "key", "value",
-            rejection_reason(F.col("value")).alias("reason"),
-        )
-        .where(F.col("reason").isNotNull())
+    cols = ["topic", "partition", "offset", "key", "value"]
+    parsed = _parsed(records.where(F.col("value").isNotNull()), cols)
+    return parsed.select(*cols, _reason(F.col("_m"), F.col("_valid")).alias("reason")).where(
+        F.col("reason").isNotNull()
     )
 
 
@@ -135,9 +135,10 @@ def decode_strict(records: DataFrame, on_bad: str = "fail") -> DataFrame:
     ``quarantine_records`` to keep them).  NULL values are skipped.
     Columns: topic, partition, offset, entityId, name, status, waitTime, event_time.
     """
-    reason = rejection_reason(F.col("value"))
-    base = records.where(F.col("value").isNotNull()).select(
-        "topic", "partition", "offset", "timestamp", "value", reason.alias("_reason")
+    parsed = _parsed(records.where(F.col("value").isNotNull()), ["topic", "partition", "offset", "timestamp"])
+    base = parsed.select(
+        "topic", "partition", "offset", "timestamp", "_m",
+        _reason(F.col("_m"), F.col("_valid")).alias("_reason"),
     )
     if on_bad == "fail":
         msg = F.concat(
@@ -147,12 +148,10 @@ def decode_strict(records: DataFrame, on_bad: str = "fail") -> DataFrame:
         )
         # Every output field reads the checked message, so no projection or
         # filter can skip the check.
-        message = F.when(F.col("_reason").isNotNull(), F.raise_error(msg)).otherwise(
-            _fields(F.col("value"))
-        )
+        message = F.when(F.col("_reason").isNotNull(), F.raise_error(msg)).otherwise(F.col("_m"))
     elif on_bad == "skip":
         base = base.where(F.col("_reason").isNull())
-        message = _fields(F.col("value"))
+        message = F.col("_m")
     else:
         raise ValueError("on_bad must be 'fail' or 'skip'")
     typed = base.select(

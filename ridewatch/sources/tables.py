@@ -38,3 +38,22 @@ def stream_table(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(data_dir)
+
+
+def spread_scan(spark: SparkSession, scan: DataFrame) -> DataFrame:
+    """Spread a batch scan over all cores before costly per-row work.
+
+    A Parquet scan is split by file and row group, so a table landed as one
+    small file holding few row groups gives fewer tasks than the cluster has
+    cores, and work such as JSON parsing would run on those few cores.  Such
+    a scan is round-robin repartitioned to the default parallelism.  A scan
+    that is already split at least that finely (any large table) is returned
+    unchanged, so no shuffle is added at scale.  Call it on a plain scan only:
+    counting the partitions of a plan with joins would run them.
+    """
+    if scan.isStreaming:
+        return scan
+    cores = spark.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() >= cores:
+        return scan
+    return scan.repartition(cores)
