@@ -26,7 +26,11 @@ class TopicSource:
     ``path`` (with ``glob``) reads a folder of Parquet files in topic-record
     shape.  ``bootstrap_servers`` reads the Kafka topic ``topic`` instead.
     ``group_id`` names the consumer group; ``starting`` is 'earliest',
-    'latest' or a mapping of partition to offset.
+    'latest' or a mapping of partition to offset.  ``min_tasks`` spreads a
+    stream's micro-batches over at least that many tasks before decoding:
+    Kafka splits offset ranges (``minPartitions``, no shuffle), while a
+    folder's batch, which may hold a single large file, is round-robin
+    repartitioned.
     """
 
     path: str | None = None
@@ -36,6 +40,7 @@ class TopicSource:
     group_id: str | None = None
     starting: str | dict = "earliest"
     max_files_per_trigger: int | None = None
+    min_tasks: int | None = None
     kafka_options: dict = field(default_factory=dict)
 
     def kafka_reader_options(self) -> dict:
@@ -52,6 +57,8 @@ class TopicSource:
             )
         else:
             opts["startingOffsets"] = self.starting
+        if self.min_tasks:
+            opts["minPartitions"] = str(self.min_tasks)
         opts.update(self.kafka_options)
         return opts
 
@@ -89,7 +96,8 @@ def stream_topic(spark: SparkSession, source: TopicSource) -> DataFrame:
     reader = spark.readStream.schema(TOPIC_RECORD).option("pathGlobFilter", source.glob)
     if source.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", source.max_files_per_trigger)
-    return reader.parquet(source.path)
+    records = reader.parquet(source.path)
+    return records.repartition(source.min_tasks) if source.min_tasks else records
 
 
 def from_offsets(records: DataFrame, start_offsets: DataFrame, keep_uncommitted: bool) -> DataFrame:
