@@ -118,3 +118,14 @@ def test_forecast_beats_mean_on_trending_rides(spark, tmp_path):
     assert err < mean_err
     assert all(r["forecast_wait"] >= 0 for r in got.values())
     assert json is not None
+
+
+def test_sequences_do_not_depend_on_bucket_width(spark):
+    from ridewatch.operators import sequences
+    from ridewatch.plans import history
+
+    updates = history.ride_updates(spark, data_dir("odd"))
+    for job in (sequences.status_transitions, lambda u, bucket_seconds: sequences.status_runs(u, "DOWN", bucket_seconds)):
+        wide = sorted(map(repr, job(updates, bucket_seconds=10**9).collect()))
+        narrow = sorted(map(repr, job(updates, bucket_seconds=7).collect()))
+        assert wide == narrow and len(wide) > 0
