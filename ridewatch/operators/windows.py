@@ -50,6 +50,38 @@ def number_rows(df: DataFrame, group_cols: list[str], out_col: str) -> DataFrame
     return df.withColumn(out_col, F.row_number().over(w).cast("long"))
 
 
+# Sort key standing in for a NULL wait: below every INT, so NULL ranks last.
+_NULL_WAIT_KEY = -(2**40)
+
+
+def rank_rows(df: DataFrame, group_cols: list[str], out_col: str, wait_col: str = "waitTime") -> DataFrame:
+    """The same numbering as ``number_rows``, without gathering a group in one task.
+
+    A full ranking cannot be cut map-side, so a window holding a large share
+    of all rows would be numbered by one task.  Here a histogram of waits per
+    group (map-side combined, one row per group and distinct wait) gives every
+    wait value the number of rows ranked ahead of it; rows are then numbered
+    only within (group, wait), which spreads a large group over its distinct
+    waits, and the two are added.  The numbered rows are already partitioned
+    and sorted by (group, wait), so a merge join adds them without moving the
+    rows again; only the small histogram is shuffled.  Group columns must be
+    non-NULL (window bounds are).
+    """
+    wait_key = F.coalesce(F.col(wait_col).cast("long"), F.lit(_NULL_WAIT_KEY))
+    keyed = df.withColumn("_wk", wait_key)
+    keys = [*group_cols, "_wk"]
+    hist = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    ahead = Window.partitionBy(*group_cols).orderBy(F.col("_wk").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = hist.select(*keys, F.coalesce(F.sum("_n").over(ahead), F.lit(0)).alias("_ahead"))
+    ties = ranking_order(df.columns, wait_col)[1:] or [F.lit(1)]
+    numbered = keyed.withColumn("_within", F.row_number().over(Window.partitionBy(*keys).orderBy(*ties)))
+    joined = numbered.join(offsets.hint("merge"), keys, "inner")
+    rank = (F.col("_ahead") + F.col("_within")).cast("long").alias(out_col)
+    return joined.select(*df.columns, rank)
+
+
 def top_n_per_window(df: DataFrame, n: int, group_cols: list[str], out_col: str = "row_num") -> DataFrame:
     """The first ``n`` rows of each group in ranking order.
 
@@ -63,7 +95,7 @@ def top_n_per_window(df: DataFrame, n: int, group_cols: list[str], out_col: str
 def rank_to_sink(df: DataFrame) -> DataFrame:
     """Number each one-minute window's rows and shape them as the stored ranking
     table: window_end_time, ride_rank (INT), entityId, name, waitTime, status."""
-    ranked = number_rows(df, ["window_end"], "_rank")
+    ranked = rank_rows(df, ["window_end"], "_rank")
     return ranked.select(
         F.col("window_end").alias("window_end_time"),
         F.col("_rank").cast("int").alias("ride_rank"),

@@ -1,6 +1,7 @@
 """Properties of window rankings on generated rows: ranks run 1..n without
-gaps in ranking order, a top-N is a prefix of the full ranking, and neither
-depends on input order or partitioning."""
+gaps in ranking order, a top-N is a prefix of the full ranking, the split
+ranking equals the single-pass one, and none depends on input order or
+partitioning."""
 
 import datetime as dt
 
@@ -54,6 +55,11 @@ def test_ranking_properties(spark, rows, parts, n):
         assert present == sorted(present, reverse=True)
     assert sum(len(v) for v in by_window.values()) == len(rows)
     assert ranked(spark, list(reversed(rows)), parts) == full
+    split = windows.rank_rows(windows.tumble(frame(spark, rows, parts), "1 minute"), ["window_end"], "rk")
+    assert sorted(
+        (r["window_end"], r["rk"], r["waitTime"], r["entityId"], r["status"])
+        for r in split.select("window_end", "rk", "waitTime", "entityId", "status").collect()
+    ) == full
     assert ranked(spark, rows, parts, n) == [r for r in full if r[1] <= n]
 
 
