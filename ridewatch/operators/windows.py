@@ -54,29 +54,60 @@ def number_rows(df: DataFrame, group_cols: list[str], out_col: str) -> DataFrame
 _NULL_WAIT_KEY = -(2**40)
 
 
+def _before(partition: list[str], order: list[Column]) -> Window:
+    """Rows of ``partition`` strictly ahead of the current one in ``order``."""
+    return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def rank_rows(df: DataFrame, group_cols: list[str], out_col: str, wait_col: str = "waitTime") -> DataFrame:
     """The same numbering as ``number_rows``, without gathering a group in one task.
 
     A full ranking cannot be cut map-side, so a window holding a large share
-    of all rows would be numbered by one task.  Here a histogram of waits per
-    group (map-side combined, one row per group and distinct wait) gives every
-    wait value the number of rows ranked ahead of it; rows are then numbered
-    only within (group, wait), which spreads a large group over its distinct
-    waits, and the two are added.  The numbered rows are already partitioned
-    and sorted by (group, wait), so a merge join adds them without moving the
-    rows again; only the small histogram is shuffled.  Group columns must be
-    non-NULL (window bounds are).
+    of all rows would be numbered by one task.  Instead rows are numbered only
+    within (group, wait, entity), the first two keys of the ranking order,
+    and a histogram of those keys gives each one the number of rows ranked
+    ahead of it: rows of higher waits in the group, then rows of the same
+    wait and an earlier entity.  The two offsets come from separate running
+    sums, one over the group's distinct waits and one over a wait's distinct
+    entities, so no histogram window grows with the row count either.  A
+    large window is thus spread over its waits and rides; only one ride's
+    repeated reports of one wait in one window stay together.  The numbered
+    rows are already partitioned and sorted by the split keys, so a merge
+    join adds the offsets without moving the rows again.  Group columns must
+    be non-NULL (window bounds are).
     """
-    wait_key = F.coalesce(F.col(wait_col).cast("long"), F.lit(_NULL_WAIT_KEY))
-    keyed = df.withColumn("_wk", wait_key)
-    keys = [*group_cols, "_wk"]
+    keyed = df.withColumn("_wk", F.coalesce(F.col(wait_col).cast("long"), F.lit(_NULL_WAIT_KEY)))
+    entity_order: list[Column] = []
+    split = ["_wk"]
+    if "entityId" in df.columns:
+        # NULL ids rank after all others: order by (is NULL, id).
+        keyed = keyed.withColumn("_en", F.col("entityId").isNull()).withColumn(
+            "_ek", F.coalesce(F.col("entityId").cast("string"), F.lit(""))
+        )
+        split += ["_en", "_ek"]
+        entity_order = [F.col("_en"), F.col("_ek")]
+    keys = [*group_cols, *split]
+    wait_keys = [*group_cols, "_wk"]
+
     hist = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    ahead = Window.partitionBy(*group_cols).orderBy(F.col("_wk").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
+    if entity_order:
+        hist = hist.withColumn(
+            "_ahead_e", F.coalesce(F.sum("_n").over(_before(wait_keys, entity_order)), F.lit(0))
+        )
+    else:
+        hist = hist.withColumn("_ahead_e", F.lit(0).cast("long"))
+    per_wait = hist.groupBy(*wait_keys).agg(F.sum("_n").alias("_nw"))
+    ahead_w = per_wait.select(
+        *wait_keys,
+        F.coalesce(F.sum("_nw").over(_before(group_cols, [F.col("_wk").desc()])), F.lit(0)).alias("_ahead_w"),
     )
-    offsets = hist.select(*keys, F.coalesce(F.sum("_n").over(ahead), F.lit(0)).alias("_ahead"))
-    ties = ranking_order(df.columns, wait_col)[1:] or [F.lit(1)]
-    numbered = keyed.withColumn("_within", F.row_number().over(Window.partitionBy(*keys).orderBy(*ties)))
+    offsets = hist.join(ahead_w, wait_keys, "inner").select(
+        *keys, (F.col("_ahead_w") + F.col("_ahead_e")).alias("_ahead")
+    )
+
+    ties = [F.col(c).asc_nulls_last() for c in TIE_BREAKERS if c in df.columns and c != "entityId"]
+    within = Window.partitionBy(*keys).orderBy(*(ties or [F.lit(1)]))
+    numbered = keyed.withColumn("_within", F.row_number().over(within))
     joined = numbered.join(offsets.hint("merge"), keys, "inner")
     rank = (F.col("_ahead") + F.col("_within")).cast("long").alias(out_col)
     return joined.select(*df.columns, rank)
