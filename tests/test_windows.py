@@ -2,9 +2,9 @@
 
 import datetime as dt
 
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ridewatch.operators import windows
 from ridewatch.plans import history
 from ridewatch.schemas import RIDE_UPDATE
 from tests.conftest import write_table
@@ -96,7 +96,6 @@ def test_ranking_properties_do_not_depend_on_partitioning(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert sorted(map(tuple, base.collect())) == again
-    w = Window.partitionBy("window_end_time")
     check = base.groupBy("window_end_time").agg(
         F.count("*").alias("n"), F.max("ride_rank").alias("m"), F.count_distinct("ride_rank").alias("k")
     )
@@ -104,4 +103,26 @@ def test_ranking_properties_do_not_depend_on_partitioning(spark, tmp_path):
     top = history.top_waits_5min(spark, d, n=2).select("window_start", "row_num", "waitTime")
     full = history.top_waits_5min(spark, d, n=100).where("row_num <= 2").select("window_start", "row_num", "waitTime")
     assert sorted(map(tuple, top.collect())) == sorted(map(tuple, full.collect()))
-    assert w is not None
+
+
+def test_split_ranking_of_a_hot_minute(spark):
+    # Made-up minute where most rows share one wait: many rides, NULL ids,
+    # exact repeats and NULL waits, numbered as the single-pass ranking does.
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for i in range(300):
+        entity = None if i % 17 == 0 else f"r{i % 60:02d}"
+        wait = 30 if i % 5 else (None if i % 2 else 45)
+        rows.append((entity, base + dt.timedelta(seconds=i % 7), wait, "OPERATING" if i % 3 else None))
+    rows += rows[:40]
+    df = spark.createDataFrame(rows, "entityId string, event_time timestamp, waitTime int, status string")
+    framed = windows.tumble(df.repartition(5), "1 minute")
+    split = windows.rank_rows(framed, ["window_end"], "rk")
+    single = windows.number_rows(framed, ["window_end"], "rk")
+    cols = ["rk", "entityId", "event_time", "waitTime", "status"]
+    assert sorted(map(tuple, split.select(cols).collect()), key=str) == sorted(
+        map(tuple, single.select(cols).collect()), key=str
+    )
+    assert sorted(r["rk"] for r in split.select("rk").collect()) == list(range(1, len(rows) + 1))
+    p = split._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(window_end" in p and "_wk" in p and "_ek" in p
