@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridewatch.plans import history
@@ -30,12 +30,14 @@ def integrity_report(stored: DataFrame) -> DataFrame:
     """Per stored window: rows, distinct rows, greatest rank, and ``ok``.
 
     ``ok`` holds exactly when ranks are 1..n_rows each once, waits never grow
-    with the rank, and every row is OPERATING with a positive wait.  One hash
-    partitioning by window end serves every aggregation and the window
-    function, so the table is shuffled once.
+    with the rank, and every row is OPERATING with a positive wait.  Rows are
+    de-duplicated and summed per (window, rank) before any per-window step, so
+    a window with very many rows is spread over its ranks.  Each rank is
+    compared with the next one through an equi-join on (window, rank + 1);
+    that is the next rank whenever the ranks are exactly 1..n, and otherwise
+    ``ok`` is false anyway.
     """
-    parted = stored.repartition("window_end_time")
-    distinct_rows = parted.groupBy(*RANKED_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct_rows = stored.groupBy(*RANKED_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     per_rank = distinct_rows.groupBy("window_end_time", "ride_rank").agg(
         F.sum("_copies").alias("_rows"),
         F.count(F.lit(1)).alias("_distinct"),
@@ -44,9 +46,11 @@ def integrity_report(stored: DataFrame) -> DataFrame:
         F.bool_and(
             F.coalesce((F.col("status") == "OPERATING") & (F.col("waitTime") > 0), F.lit(False))
         ).alias("_valid"),
+    ).withColumn("_rk", F.col("ride_rank").cast("long"))
+    following = per_rank.where(F.col("_rk").isNotNull()).select(
+        "window_end_time", (F.col("_rk") - 1).alias("_rk"), F.col("_max_wait").alias("_next_max")
     )
-    next_rank = Window.partitionBy("window_end_time").orderBy(F.col("ride_rank").asc_nulls_first())
-    per_rank = per_rank.withColumn("_next_max", F.lead("_max_wait").over(next_rank)).withColumn(
+    per_rank = per_rank.join(following, ["window_end_time", "_rk"], "left").withColumn(
         "_ordered",
         F.coalesce(F.col("_next_max").isNull() | (F.col("_min_wait") >= F.col("_next_max")), F.lit(False))
         & F.col("_min_wait").isNotNull(),
