@@ -81,3 +81,26 @@ def lower_median_stats(df: DataFrame, group_cols: list[str], value: str, prefix:
         F.min(F.when(F.col("_cum") >= need, F.col(value))).alias(f"median_{prefix}"),
         F.max(value).alias(f"max_{prefix}"),
     )
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+
+
+def status_shares_per_day(df: DataFrame, key: str, statuses: dict[str, str]) -> DataFrame:
+    """Per ``key`` and UTC day of ``event_time``: observations, and for each
+    ``column -> status`` pair the share of observations with exactly that status.
+
+    Rows without a key or a readable time are left out: they belong to no ride
+    and no day.  One pass of partial/final counts, so a hot ride is reduced
+    map-side and the shuffle carries one small row per task, ride and day.
+    """
+    rows = df.where(F.col(key).isNotNull() & F.col("event_time").isNotNull())
+    rows = rows.select(key, utc_day(F.col("event_time")).alias("day"), "status")
+    counts = [F.count(F.lit(1)).alias("n_obs")] + [
+        F.count_if(F.col("status") == F.lit(status)).alias(f"_n_{column}") for column, status in statuses.items()
+    ]
+    grouped = rows.groupBy(key, "day").agg(*counts)
+    shares = [(F.col(f"_n_{column}") / F.col("n_obs")).alias(column) for column in statuses]
+    return grouped.select(key, "day", "n_obs", *shares)

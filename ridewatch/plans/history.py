@@ -157,3 +157,13 @@ def approx_wait_quantiles_1min(spark: SparkSession, data_dir: str, size: str = "
 def wait_forecast_next_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ride's standby wait forecast one hour after its newest observation."""
     return forecast_waits(ride_updates(spark, data_dir))
+
+
+# Statuses whose daily shares the availability report shows, by output column.
+UPTIME_STATUSES = {"operating_share": "OPERATING", "down_share": "DOWN"}
+
+
+def ride_uptime_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ride id and UTC day: observations and the shares reporting exactly
+    OPERATING and DOWN, for availability reports."""
+    return aggregates.status_shares_per_day(ride_updates(spark, data_dir), "entityId", UPTIME_STATUSES)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridewatch.operators import filters, windows
+from ridewatch.operators.gaps import poll_gaps
 from ridewatch.session import new_run_dir
 from ridewatch.sinks.tables import append_records
 from ridewatch.sinks.topic import TopicSink, write_topic_records
@@ -63,3 +64,15 @@ def snapshot_minute_rankings(spark: SparkSession, data_dir: str, size: str = "1
     ).drop("key", "value")
     kept = events.where(filters.ranks_for_table())
     return windows.rank_to_sink(windows.tumble(kept, size))
+
+
+# Seconds between two polls of one feed, as the poller schedules them.
+POLL_INTERVAL_SECONDS = 60
+
+
+def snapshot_poll_gaps(spark: SparkSession, data_dir: str, interval_seconds: float = POLL_INTERVAL_SECONDS) -> DataFrame:
+    """Per feed, the stretches between landed polls longer than twice the poll
+    interval, with the number of polls missed in each, to watch the poller.
+    Documents landed twice count once; only ids and times are read."""
+    polls = read_table(spark, data_dir, "feed_snapshots").select("feed_id", "fetched_at")
+    return poll_gaps(polls, "feed_id", "fetched_at", interval_seconds)
