@@ -104,3 +104,26 @@ def status_shares_per_day(df: DataFrame, key: str, statuses: dict[str, str]) ->
     grouped = rows.groupBy(key, "day").agg(*counts)
     shares = [(F.col(f"_n_{column}") / F.col("n_obs")).alias(column) for column in statuses]
     return grouped.select(key, "day", "n_obs", *shares)
+
+
+
+def member_wait_sums(df: DataFrame, size: str, *keys: str) -> DataFrame:
+    """Per tumbling window and ``keys``: rows, and the sum, count and maximum
+    of the non-NULL waits, ready to be rolled up to a coarser group."""
+    return tumble(df, size).groupBy("window_start", "window_end", *keys).agg(
+        F.count(F.lit(1)).alias("n_obs"),
+        F.sum("waitTime").alias("_sum"),
+        F.count("waitTime").alias("_n"),
+        F.max("waitTime").alias("_max"),
+    )
+
+
+def rolled_up_wait_stats(per_member: DataFrame, member: str, keys: list[str]) -> DataFrame:
+    """Roll :func:`member_wait_sums` rows up to ``keys``: distinct non-NULL
+    members, observations, integer mean and maximum wait."""
+    return per_member.groupBy(*keys).agg(
+        F.count(member).alias("n_rides"),
+        F.sum("n_obs").alias("n_obs"),
+        (F.sum("_sum") / F.sum("_n")).cast("long").cast("int").alias("avg_wait"),
+        F.max("_max").alias("max_wait"),
+    )

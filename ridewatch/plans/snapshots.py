@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridewatch.operators import filters, windows
+from ridewatch.operators import aggregates, filters, windows
 from ridewatch.operators.gaps import poll_gaps
 from ridewatch.session import new_run_dir
 from ridewatch.sinks.tables import append_records
@@ -76,3 +76,20 @@ def snapshot_poll_gaps(spark: SparkSession, data_dir: str, interval_seconds: flo
     Documents landed twice count once; only ids and times are read."""
     polls = read_table(spark, data_dir, "feed_snapshots").select("feed_id", "fetched_at")
     return poll_gaps(polls, "feed_id", "fetched_at", interval_seconds)
+
+
+def wait_stats_by_park_1min(spark: SparkSession, data_dir: str, size: str = "1 minute") -> DataFrame:
+    """Per park feed and window of poll time: attractions seen, observations,
+    integer mean and maximum standby wait, for park-level dashboards.
+
+    Built from the events the poller publishes for each landed document, as a
+    document belongs to one park feed (a document landed twice counts twice,
+    as in ingest).  Events are first reduced per window, feed and ride, then
+    rolled up per feed, so both shuffles carry pre-aggregated rows.
+    """
+    events = snapshots.flatten_snapshots(documents(spark, data_dir), carry=("feed_id",))
+    events = events.select("feed_id", "entityId", "waitTime", F.col("fetched_at").alias("event_time"))
+    per_ride = aggregates.member_wait_sums(events, size, "feed_id", "entityId")
+    return aggregates.rolled_up_wait_stats(per_ride, "entityId", ["window_start", "window_end", "feed_id"]).select(
+        "window_start", "window_end", "feed_id", "n_rides", "n_obs", "avg_wait", "max_wait"
+    )
