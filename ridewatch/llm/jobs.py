@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridewatch.llm.decontamination import contamination_report
+from ridewatch.llm.embedding_dedup import near_duplicate_vectors
 from ridewatch.llm.language_id import identify_language, language_dictionaries
+from ridewatch.llm.licenses import scan_licences
 from ridewatch.llm.packing import pack_documents
 from ridewatch.llm.quality import score_quality, train_quality_model
+from ridewatch.llm.sharding import assign_shards
 from ridewatch.llm.tables import crc_remainder, read_corpus
 
 
@@ -41,3 +44,33 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("quality_score").alias("score"),
         (F.col("quality_score") >= 0.3).cast("int").alias("predicted"),
     )
+
+
+def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links, component and kept representative of every embedding at a cosine of 0.9."""
+    return near_duplicate_vectors(read_corpus(spark, data_dir, "embeddings", ["vec_id", "embedding"]))
+
+
+def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices quoted in each document."""
+    scanned = scan_licences(read_corpus(spark, data_dir, "documents", ["doc_id", "text"]))
+    labels = F.array_sort(F.array_union("base_labels", F.map_keys("notices")))
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min("places").alias("first_word"),
+        F.array_max("places").alias("last_word"),
+        F.array_join("base_labels", ",").alias("base_labels"),
+        F.array_join(labels, ",").alias("labels"),
+        F.when(F.size("base_labels") > 0, 1.0).otherwise(F.coalesce(F.array_max(F.map_values("notices")), F.lit(0.0))).alias("score"),
+    )
+
+
+SHARD_BYTES = 64 << 20
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of every document, in shards of at most 64 MB of text."""
+    docs = read_corpus(spark, data_dir, "documents", ["doc_id", "text"])
+    return assign_shards(docs, "doc_id", F.octet_length("text"), SHARD_BYTES).drop("text")
