@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from ridewatch.llm.decontamination import contamination_report
 from ridewatch.llm.embedding_dedup import near_duplicate_vectors
+from ridewatch.llm.jaccard_join import near_duplicate_texts
 from ridewatch.llm.language_id import identify_language, language_dictionaries
+from ridewatch.llm.language_model import score_texts
 from ridewatch.llm.licenses import scan_licences
 from ridewatch.llm.packing import pack_documents
 from ridewatch.llm.quality import score_quality, train_quality_model
@@ -15,6 +17,11 @@ from ridewatch.llm.sharding import assign_shards
 from ridewatch.llm.tables import crc_remainder, read_corpus
 
 
+def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates of every document: four fifths of their five-word shingles are shared."""
+    return near_duplicate_texts(read_corpus(spark, data_dir, "documents", ["doc_id", "text"]))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark passages of ten words found in each document."""
     return contamination_report(read_corpus(spark, data_dir, "documents", ["doc_id", "text"]), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
@@ -46,6 +53,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document under a model learned outside the held-out fold."""
+    held_out = crc_remainder("doc_id", 7) == 2
+    scored = score_texts(read_corpus(spark, data_dir, "documents", ["doc_id", "text"]), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links, component and kept representative of every embedding at a cosine of 0.9."""
     return near_duplicate_vectors(read_corpus(spark, data_dir, "embeddings", ["vec_id", "embedding"]))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ridewatch.session import new_run_dir
 from ridewatch.sources.tables import spread_scan, table_path
 
 MAX_SLICE_BYTES = 8 << 20
@@ -41,3 +42,10 @@ def extended(schema: StructType, **kinds: str) -> StructType:
     for name, kind in kinds.items():
         out.add(name, kind)
     return out
+
+
+def saved(rows: DataFrame, job: str) -> DataFrame:
+    """The rows, written once to a new table in the shared folder: a lost executor costs no recomputation before it."""
+    path = f"{new_run_dir(rows.sparkSession, job)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
