@@ -68,3 +68,22 @@ def field_int(v: Column) -> Column:
         F.schema_of_variant(v) != F.lit("BOOLEAN"),
         F.try_variant_get(v, "$", "int"),
     )
+
+
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def read_document(text: Column, fields: str) -> Column:
+    """JSON text as ``struct<d: struct<fields>, h: bigint>``, in one parse.
+
+    The text is wrapped together with its own hash, which comes back only if the
+    text is exactly one JSON value (see ``is_document``). ``d`` is NULL when that
+    value is not an object.
+    """
+    wrapped = F.concat(F.lit('{"d":'), text, F.lit(',"h":'), F.xxhash64(text).cast("string"), F.lit("}"))
+    return F.from_json(wrapped, f"d struct<{fields}>, h bigint", _STRICT_JSON)
+
+
+def is_document(text: Column, read: Column) -> Column:
+    """Whether ``text``, read by ``read_document``, is valid UTF-8 holding exactly one JSON value."""
+    return F.coalesce(F.is_valid_utf8(text) & (read.getField("h") == F.xxhash64(text)), F.lit(False))

@@ -16,7 +16,7 @@ def epoch_text_to_timestamp(text: Column) -> Column:
     instead of failing the job, and for values beyond the timestamp range.
     """
     as_text = text.cast("string")
-    millis = F.when(as_text.rlike(r"^-?[0-9]+$"), as_text.try_cast("long"))
+    millis = F.when(as_text.rlike(r"^-?[0-9]+\z"), as_text.try_cast("long"))
     return F.when(
         F.abs(millis) <= F.lit(_MAX_EPOCH_MILLIS), F.timestamp_millis(millis)
     )

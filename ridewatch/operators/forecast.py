@@ -1,9 +1,9 @@
 """Short-horizon wait forecasts per ride.
 
-For every ride the recent history is summarised by a least-squares line of
-wait against time, fitted over the last ``lookback`` before the ride's newest
-observation, and blended with the ride's mean over that span.  The fit uses
-only sums (n, Σt, Σw, Σt², Σtw), i.e. one partial/final aggregation, so it
+Every ride's whole history is summarised by a least-squares line of wait
+against time, in which a row weighs less the older it is than the ride's newest
+observation, and blended with the mean under the same weights.  The fit uses
+only weighted sums, i.e. one partial/final aggregation, so it
 scales with the number of rides and never gathers a ride's rows in one place.
 """
 
@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HORIZON_MINUTES = 60
-LOOKBACK_MINUTES = 120
+#: A row this much older than the newest one counts half.
+HALF_LIFE_MINUTES = 30
 # Weight of the trend extrapolation against the recent mean.
 TREND_WEIGHT = 0.5
 
@@ -21,7 +22,7 @@ TREND_WEIGHT = 0.5
 def forecast_waits(
     updates: DataFrame,
     horizon_minutes: int = HORIZON_MINUTES,
-    lookback_minutes: int = LOOKBACK_MINUTES,
+    half_life_minutes: float = HALF_LIFE_MINUTES,
     trend_weight: float = TREND_WEIGHT,
 ) -> DataFrame:
     """Forecast each ride's wait ``horizon_minutes`` after its newest observation.
@@ -37,20 +38,23 @@ def forecast_waits(
     latest = rows.groupBy("entityId").agg(
         F.max(F.struct("event_time", "waitTime", "name")).alias("_last")
     )
-    recent = rows.join(latest, "entityId").where(
-        F.col("event_time") >= F.col("_last.event_time") - F.make_interval(mins=F.lit(lookback_minutes))
-    ).withColumn("_t", minutes - F.unix_millis("_last.event_time") / 60000.0)
-    fit = recent.groupBy("entityId").agg(
+    aged = (
+        rows.join(latest, "entityId")
+        .withColumn("_t", minutes - F.unix_millis("_last.event_time") / 60000.0)
+        .withColumn("_w", F.pow(F.lit(2.0), F.col("_t") / half_life_minutes))
+    )
+    fit = aged.groupBy("entityId").agg(
         F.first("_last").alias("_last"),
         F.count(F.lit(1)).alias("n_obs"),
-        F.sum("_t").alias("st"),
-        F.sum("waitTime").alias("sw"),
-        F.sum(F.col("_t") * F.col("_t")).alias("stt"),
-        F.sum(F.col("_t") * F.col("waitTime")).alias("stw"),
+        F.sum("_w").alias("weight"),
+        F.sum(F.col("_w") * F.col("_t")).alias("st"),
+        F.sum(F.col("_w") * F.col("waitTime")).alias("sw"),
+        F.sum(F.col("_w") * F.col("_t") * F.col("_t")).alias("stt"),
+        F.sum(F.col("_w") * F.col("_t") * F.col("waitTime")).alias("stw"),
     )
-    n = F.col("n_obs")
+    n = F.col("weight")
     denom = n * F.col("stt") - F.col("st") * F.col("st")
-    slope = F.when(denom > 0, (n * F.col("stw") - F.col("st") * F.col("sw")) / denom).otherwise(F.lit(0.0))
+    slope = F.when(denom > 1e-9, (n * F.col("stw") - F.col("st") * F.col("sw")) / denom).otherwise(F.lit(0.0))
     mean = F.col("sw") / n
     intercept = mean - slope * F.col("st") / n
     trend = intercept + slope * F.lit(float(horizon_minutes))

@@ -88,10 +88,12 @@ def ranking_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity_report(stored_rankings(spark, data_dir))
 
 
-def rankings_in_range(stored: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
-    """Stored rows with ``start <= window_end_time < end``.  On a table
+def rankings_in_range(stored: DataFrame, start: dt.datetime | int, end: dt.datetime | int) -> DataFrame:
+    """Stored rows with ``start <= window_end_time < end``, bounds
+    being datetimes or epoch microseconds.  On a table
     partitioned by window end the literal bounds prune partitions."""
-    cond = (F.col("window_end_time") >= F.lit(start)) & (F.col("window_end_time") < F.lit(end))
+    first, last = (F.timestamp_micros(F.lit(b)) if isinstance(b, int) else F.lit(b) for b in (start, end))
+    cond = (F.col("window_end_time") >= first) & (F.col("window_end_time") < last)
     return stored.where(cond).select(*RANKED_COLUMNS)
 
 
@@ -108,11 +110,12 @@ def stored_rankings_in_range(
     """
     stored = stored_rankings(spark, data_dir)
     if start is None:
-        start = stored.agg(F.min("window_end_time")).first()[0]
+        # Epoch microseconds: a datetime would pass through the driver's local clock.
+        start = stored.agg(F.unix_micros(F.min("window_end_time"))).first()[0]
         if start is None:
             return stored.limit(0)
     if end is None:
-        end = start + dt.timedelta(minutes=10)
+        end = start + (600_000_000 if isinstance(start, int) else dt.timedelta(minutes=10))
     return rankings_in_range(stored, start, end)
 
 

@@ -10,9 +10,11 @@ WORK_SUBDIR = "ridewatch"
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC: event times are epoch instants and
+    """Set how values are read. Pins the session time zone to UTC: event times are epoch instants and
     window boundaries must not move with the driver's locale."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # JSON objects may repeat a key; the last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def shared_root(spark: SparkSession) -> str:

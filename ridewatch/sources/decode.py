@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridewatch.functions.json_fields import field_int, is_json_null
+from ridewatch.functions.json_fields import field_int, is_document, is_json_null, read_document
 from ridewatch.functions.times import epoch_text_to_timestamp
 
 UPDATE_COLUMNS = [
@@ -35,38 +35,25 @@ WATERMARK_DELAY = "5 seconds"
 
 # Declared message schema: text fields read as text (another JSON value gives
 # its JSON text), waitTime kept as Variant for the integer conversion rules.
-MESSAGE_SCHEMA = (
-    "entityId string, timestamp_ms string, status string, name string, "
-    "waitTime variant, entityType string, _corrupt string"
+MESSAGE_FIELDS = (
+    "entityId: string, timestamp_ms: string, status: string, name: string, "
+    "waitTime: variant, entityType: string"
 )
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
-
-
-def _fields(value: Column) -> Column:
-    """The declared fields of a message, read in one streaming pass."""
-    return F.from_json(value.cast("string"), MESSAGE_SCHEMA, _JSON_OPTIONS)
-
-
-def _is_valid_json(value: Column) -> Column:
-    """Valid UTF-8 text holding exactly one JSON value."""
-    text = value.cast("string")
-    return F.coalesce(
-        F.is_valid_utf8(text) & F.try_parse_json(F.when(F.is_valid_utf8(text), text)).isNotNull(),
-        F.lit(False),
-    )
 
 
 def _parsed(records: DataFrame, keep: list[str]) -> DataFrame:
-    """Each record's ``keep`` columns with ``_m``, its declared fields, and
-    ``_valid``, whether the value is valid UTF-8 text holding one JSON value.
+    """Each record's ``keep`` columns with ``_m``, its declared fields (NULL
+    unless an object), and ``_valid``, whether the value is valid UTF-8 text
+    holding one JSON value.
 
-    Both come out of one generator call per record, so the value is parsed
-    once, and filters on them stay above it: they can be neither pushed below
-    a repartition nor evaluated twice.
+    The value is parsed by one generator call per record, and filters stay above
+    it: they can be neither pushed below a repartition nor evaluated twice.
     """
-    value = F.col("value")
-    parsed = F.struct(_fields(value).alias("_m"), _is_valid_json(value).alias("_valid"))
-    return records.select(*keep, F.inline(F.array(parsed)))
+    text = F.col("value").cast("string")
+    read = F.struct(read_document(text, MESSAGE_FIELDS).alias("_read"), text.alias("_text"))
+    return records.select(*keep, F.inline(F.array(read))).select(
+        *keep, F.col("_read.d").alias("_m"), is_document(F.col("_text"), F.col("_read")).alias("_valid")
+    )
 
 
 def _reason(m: Column, valid: Column) -> Column:
@@ -75,7 +62,7 @@ def _reason(m: Column, valid: Column) -> Column:
     bad_wait = wait.isNotNull() & ~is_json_null(wait) & field_int(wait).isNull()
     return (
         F.when(~valid, F.lit("malformed"))
-        .when(m.getField("_corrupt").isNotNull(), F.lit("not_object"))
+        .when(m.isNull(), F.lit("not_object"))
         .when(bad_wait, F.lit("bad_wait"))
     )
 
@@ -98,7 +85,7 @@ def decode_lenient(records: DataFrame, keep: list[str] | None = None) -> DataFra
     offset).  Repeated records stay: each gives its own row.
     """
     keep = ["topic", "partition", "offset"] if keep is None else keep
-    readable = _parsed(records, keep).where(F.col("_valid") & F.col("_m._corrupt").isNull())
+    readable = _parsed(records, keep).where(F.col("_valid") & F.col("_m").isNotNull())
     typed = readable.select(*keep, *_typed_fields("_m"))
     return typed.withColumn("event_time", epoch_text_to_timestamp(F.col("timestamp_ms")))
 
@@ -115,7 +102,9 @@ def rejection_reason(value: Column) -> Column:
     'bad_wait': an object whose waitTime is present, not null and not
     convertible to INT.  NULL values are not classified (they are skipped).
     """
-    return F.when(value.isNotNull(), _reason(_fields(value), _is_valid_json(value)))
+    text = value.cast("string")
+    read = read_document(text, MESSAGE_FIELDS)
+    return F.when(value.isNotNull(), _reason(read.getField("d"), is_document(text, read)))
 
 
 def quarantine_records(records: DataFrame) -> DataFrame:
@@ -146,17 +135,13 @@ def decode_strict(records: DataFrame, on_bad: str = "fail") -> DataFrame:
             F.col("topic"), F.lit("/"), F.col("partition").cast("string"),
             F.lit("@"), F.col("offset").cast("string"),
         )
-        # Every output field reads the checked message, so no projection or
-        # filter can skip the check.
-        message = F.when(F.col("_reason").isNotNull(), F.raise_error(msg)).otherwise(F.col("_m"))
+        # A filter is computed whichever columns are read, even for a count.
+        base = base.where(F.when(F.col("_reason").isNotNull(), F.raise_error(msg).cast("boolean")).otherwise(F.lit(True)))
     elif on_bad == "skip":
         base = base.where(F.col("_reason").isNull())
-        message = F.col("_m")
     else:
         raise ValueError("on_bad must be 'fail' or 'skip'")
-    typed = base.select(
-        "topic", "partition", "offset", "timestamp", message.alias("_m")
-    ).select(
+    return base.select(
         "topic", "partition", "offset",
         F.col("_m.entityId").alias("entityId"),
         F.col("_m.name").alias("name"),
@@ -164,4 +149,3 @@ def decode_strict(records: DataFrame, on_bad: str = "fail") -> DataFrame:
         field_int(F.col("_m.waitTime")).alias("waitTime"),
         F.col("timestamp").alias("event_time"),
     )
-    return typed

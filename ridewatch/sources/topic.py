@@ -47,7 +47,7 @@ class TopicSource:
         opts = {
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "subscribe": self.topic,
-            "failOnDataLoss": "false",
+            "failOnDataLoss": "true",
         }
         if self.group_id:
             opts["kafka.group.id"] = self.group_id
