@@ -5,7 +5,7 @@ similar enough share one of the anchors of each: its first shingles in an order
 common ones last. The least set at an anchor is the anchor's pivot, and all sets that share an anchor
 with a pivot are its region, so every link lies inside some region.
 
-Each set of a region is measured against the pivot. Sets within the radius join the pivot's group at
+Each set of a region is measured against the pivot, unless their sizes alone keep them apart. Sets within the radius join the pivot's group at
 once. The others are the remainder, compared with each other and, by the triangle inequality, only
 with those sets whose distance from the pivot differs from theirs by no more than the radius. Crowded
 regions are dealt in blocks, so no task holds a whole region and copies are never paired up.
@@ -91,14 +91,14 @@ def _measure(table: pa.Table, size: int) -> pa.Table:
 def _join_blocks(table: pa.Table, size: int, percent: int) -> pa.Table:
     """Links of a block of a region's remainder with a block of the region, as far as they connect groups."""
     rest = table["rest"].to_numpy(zero_copy_only=False)
-    keys, far = table["key"].to_numpy(), table["distance"].to_numpy()
+    keys, far = table["key"].to_numpy(), table["distance"].to_numpy().astype(np.float64)  # not a number: never measured
     sets = shingle_sets(table["text"], size)
     others = np.flatnonzero(~rest)
     lengths = np.array([len(s) for s in sets])
     radius = 1 - percent / 100 + 1e-9
     links = []
     for i in np.flatnonzero(rest).tolist():
-        near = others[(np.abs(far[others] - far[i]) <= radius) & (100 * np.minimum(lengths[others], lengths[i]) >= percent * np.maximum(lengths[others], lengths[i])) & (keys[others] != keys[i])]
+        near = others[~(np.abs(far[others] - far[i]) > radius) & (100 * np.minimum(lengths[others], lengths[i]) >= percent * np.maximum(lengths[others], lengths[i])) & (keys[others] != keys[i])]
         if len(near):
             shared = _shared(sets[i], [sets[j] for j in near])
             found = near[100 * shared >= percent * (lengths[near] + lengths[i] - shared)]
@@ -130,9 +130,18 @@ def near_duplicate_texts(docs: DataFrame, percent: int = PERCENT, size: int = SH
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     found = saved(docs.mapInArrow(anchor, f"doc_id {kind}, key long, n_shingles long, anchors array<long>"), "jaccard-join")
-    anchored = found.where("doc_id is not null").select("key", F.explode("anchors").alias("anchor"))
-    pivots = anchored.groupBy("anchor").agg(F.min("key").alias("pivot"), F.max("key").alias("last")).where("pivot < last").drop("last")
-    regions = saved(anchored.join(pivots, "anchor").select("pivot", "key").distinct(), "jaccard-join")
+    anchored = found.where("doc_id is not null").select("key", "n_shingles", F.explode("anchors").alias("anchor"))
+    pivots = (
+        anchored.groupBy("anchor")
+        .agg(F.min(F.struct("key", "n_shingles")).alias("least"), F.max("key").alias("last"))
+        .where("least.key < last")
+        .select("anchor", F.col("least.key").alias("pivot"), F.col("least.n_shingles").alias("pivot_size"))
+    )
+    # However much two sets share, they are at least as far apart as their sizes are.
+    sizes_apart = 1 - F.least("n_shingles", "pivot_size") / F.greatest("n_shingles", "pivot_size")
+    places = saved(anchored.join(pivots, "anchor").select("anchor", "pivot", "key", sizes_apart.alias("apart")).distinct(), "jaccard-join")
+    regions = places.select("pivot", "key", "apart").distinct()
+    radius = 1 - percent / 100 + 1e-9
 
     # One text for each set that is in a region.
     keyed = found.where("doc_id is not null and key is not null").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
@@ -142,8 +151,9 @@ def near_duplicate_texts(docs: DataFrame, percent: int = PERCENT, size: int = SH
     def blocks(rows):
         return F.ceil(rows / BLOCK).cast("int")
 
-    sizes = regions.groupBy("pivot").agg(blocks(F.count("*")).alias("blocks"))
-    dealt = regions.join(sizes, "pivot").withColumn("own_block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
+    within = regions.where(F.col("apart") <= radius)
+    sizes = within.groupBy("pivot").agg(blocks(F.count("*")).alias("blocks"))
+    dealt = within.join(sizes, "pivot").withColumn("own_block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
     everywhere = F.when(F.col("key") == F.col("pivot"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("own_block"))
     members = dealt.select("pivot", "key", "own_block", F.explode(everywhere).alias("block")).select("pivot", "key", "block", (F.col("block") == F.col("own_block")).alias("own"))
     measured = saved(
@@ -155,10 +165,17 @@ def near_duplicate_texts(docs: DataFrame, percent: int = PERCENT, size: int = SH
         "jaccard-join",
     )
 
-    # What is left of each region: sets beyond the radius, and those near the pivot that they could reach.
-    rest = measured.where("not near").groupBy("pivot").agg(F.min("distance").alias("nearest"), blocks(F.count("*")).alias("rest_blocks"))
-    reach = measured.join(rest, "pivot").where(~F.col("near") | (F.col("distance") >= F.col("nearest") - (1 - percent / 100 + 1e-9)))
-    sides = reach.join(reach.groupBy("pivot").agg(blocks(F.count("*")).alias("all_blocks")), "pivot")
+    # What is left of each region: sets beyond the radius, and those near the pivot that they could
+    # reach. A set is left only where another one is left at the same anchor.
+    judged = places.join(measured.select("pivot", "key", "near", "distance"), ["pivot", "key"], "left").select(
+        "anchor", "pivot", "key", F.coalesce("near", F.lit(False)).alias("near"), "distance", F.coalesce("distance", "apart").alias("apart")
+    )
+    nearest = judged.where("not near").groupBy("anchor").agg(F.min("apart").alias("nearest"))
+    left_over = judged.join(nearest, "anchor").where(~F.col("near") | (F.col("apart") >= F.col("nearest") - radius))
+    several = left_over.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    reach = saved(left_over.join(several, "anchor").select("pivot", "key", "near", "distance").distinct(), "jaccard-join")
+    rest = reach.where("not near").groupBy("pivot").agg(blocks(F.count("*")).alias("rest_blocks"))
+    sides = reach.join(rest, "pivot").join(reach.groupBy("pivot").agg(blocks(F.count("*")).alias("all_blocks")), "pivot")
     spread = F.xxhash64("key")
     columns = ["pivot", "key", "distance"]
     left = sides.where("not near").select(*columns, F.pmod(spread, "rest_blocks").cast("int").alias("h"), F.explode(F.sequence(F.lit(0), F.col("all_blocks") - 1)).alias("v"), F.lit(True).alias("rest"))
