@@ -3,6 +3,7 @@
 import math
 import random
 
+import numpy as np
 import pytest
 
 from ridewatch.llm import jaccard_join
@@ -42,9 +43,10 @@ def brute_force_groups(texts):
     return [(i, len(s), g) for i, (s, g) in enumerate(zip(sets, group, strict=True))]
 
 
-@pytest.mark.parametrize("block", [jaccard_join.BLOCK, 7])
-def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
-    monkeypatch.setattr(jaccard_join, "BLOCK", block)  # small blocks split every region
+@pytest.mark.parametrize("text_block, sketch_block", [(jaccard_join.TEXT_BLOCK, jaccard_join.SKETCH_BLOCK), (3, 7)])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, text_block, sketch_block):
+    monkeypatch.setattr(jaccard_join, "TEXT_BLOCK", text_block)  # small blocks split every region
+    monkeypatch.setattr(jaccard_join, "SKETCH_BLOCK", sketch_block)
     rng = random.Random(5)
     texts = [None, "", "  \n", "one two", "ONE  two", "one two three"]
     for _ in range(6):
@@ -56,6 +58,23 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
     assert sorted(map(tuple, found)) == brute_force_groups(texts)
 
 
+def test_sketches_never_overstate_a_difference():
+    rng = np.random.default_rng(7)
+    pool = rng.integers(0, 1 << 63, 3000, np.uint64)
+    for _ in range(200):
+        one, other = (np.unique(rng.choice(pool, rng.integers(1, 3000))) for _ in range(2))
+        x, y = jaccard_join.parity_sketch(one), jaccard_join.parity_sketch(other)
+        differing = len(np.setxor1d(one, other))
+        for words in {min(len(x), len(y)), jaccard_join.SKETCH_WORDS}:
+            assert np.bitwise_count(jaccard_join.fold(x, words) ^ jaccard_join.fold(y, words)).sum() <= differing
+
+
+def test_rows_that_repeat_an_id_are_joined_by_their_own_text(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(7, "other words"), (7, text), (7, text), (9, text + " more")], "doc_id long, text string")
+    assert sorted(map(tuple, near_duplicate_texts(docs).collect())) == [(7, 1, 7), (7, 56, 7), (7, 56, 7), (9, 57, 7)]
+
+
 def test_one_of_each_group_stays_and_other_columns_survive(spark):
     text = " ".join(f"w{i}" for i in range(40))
     docs = spark.createDataFrame([(3, text, 1), (2, text, 2), (4, None, 3), (None, text, 4), (5, "", 5)], "doc_id long, text string, key int")
