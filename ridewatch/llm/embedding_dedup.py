@@ -1,9 +1,13 @@
 """Near-duplicate embeddings: spherical k-means cells, and blocked cosine products within them.
 
 Equal vectors are merged first, so copies cost nothing. Centroids are fitted on a bounded sample.
-Every distinct vector has the cell of its nearest centroid as its home, and also visits the cells
-whose centroids are nearly as near, where copies across a border live. A cell is compared in blocks,
-its visitors against its residents, so a crowded cell becomes many tasks of bounded size.
+Every distinct vector has the cell of its nearest centroid as its home, and also visits every later
+cell in which a link of it can live. A link spans an angle of at most ``acos(threshold)``, and whatever
+lives in a cell lies on its side of the plane halfway to any other centroid, so only the cells whose
+plane is farther from the vector than that are left out, and no link is lost. A cell is compared in
+blocks, its visitors against its residents, so a crowded cell becomes many tasks of bounded size.
+
+Vectors without clusters lie near all planes: then nearly all pairs are compared.
 
 Vectors that are null, zero, or hold a null, NaN or infinite component link with nothing; nor do
 vectors of different lengths link with each other, or rows without an id with anything.
@@ -26,8 +30,8 @@ SAMPLE_VECTORS = 20_000
 CELL_SIZE = 1_000
 MAX_CELLS = 4_096
 BLOCK = 1_500
-#: A vector visits the cells whose centroids have a cosine at most so much below its best one.
-BORDER = 0.2
+#: Allowed for rounding when a vector's distance from a border is judged.
+ROUNDING = 1e-7
 
 
 def _matrix(vectors: pa.Array, size: int) -> np.ndarray:
@@ -49,18 +53,24 @@ def spherical_kmeans(unit: np.ndarray, cells: int, rounds: int = 12, seed: int =
 
 
 def _links(table: pa.Table, threshold: float) -> pa.Table:
-    """Links of a block of visitors with a block of residents, and what they connect."""
+    """Links of a block of visitors with a block of residents, and what they connect.
+
+    Visitors from another cell meet the residents only here, so these links count for both sides.
+    """
     home = np.asarray(table["resident"].combine_chunks().to_numpy(zero_copy_only=False))
     ids = table["id"].to_numpy()
     vectors = table["vector"].combine_chunks()
     unit = _matrix(vectors, len(vectors[0]))
+    copies = table["copies"].to_numpy()
+    foreign = np.asarray(table["foreign"].combine_chunks().to_numpy(zero_copy_only=False))[~home]
     a, b = ids[~home], ids[home]
-    near = (unit[~home] @ unit[home].T >= threshold) & (a[:, None] != b[None, :])
-    links = near @ table["copies"].to_numpy()[home]
+    near = unit[~home] @ unit[home].T >= threshold
+    near[~foreign] &= a[~foreign][:, None] != b[None, :]
     left, right = a.copy(), b.copy()
     top = np.iinfo(np.int64).max
     rows, columns = near.any(1), near.any(0)
     inner = near[np.ix_(rows, columns)]
+    links = np.concatenate((inner @ copies[home][columns], (copies[~home] * foreign)[rows] @ inner))
     while inner.size:
         la = np.minimum(left[rows], np.where(inner, right[columns], top).min(1))
         lb = np.minimum(right[columns], np.where(inner, la[:, None], top).min(0))
@@ -68,10 +78,10 @@ def _links(table: pa.Table, threshold: float) -> pa.Table:
         left[rows], right[columns] = la, lb
         if still:
             break
-    return pa.table({"id": np.concatenate((a[rows], b[columns])), "links": np.concatenate((links[rows], np.zeros(columns.sum(), np.int64))), "other": np.concatenate((left[rows], right[columns]))})
+    return pa.table({"id": np.concatenate((a[rows], b[columns])), "links": links, "other": np.concatenate((left[rows], right[columns]))})
 
 
-def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, border: float = BORDER) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """One row per vector: ``vec_id, n_links, component_id, kept``, from ``vec_id`` and ``embedding``."""
     spark = vectors.sparkSession
     square = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))
@@ -90,7 +100,10 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, bor
     cells = min(MAX_CELLS, -(-count // CELL_SIZE))
     centroids = spark.sparkContext.broadcast(spherical_kmeans(_matrix(sample["vector"].combine_chunks(), size), cells))
 
+    reach = np.sqrt(max(1 - threshold**2, 0)) if threshold > 0 else 1.0  # the sine of a link's widest angle
+
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        apart = np.sqrt(np.maximum(2 - 2 * centroids.value @ centroids.value.T, 0))
         for batch in batches:
             lengths = batch.column("vector").value_lengths().to_numpy()
             homes, visits = -lengths.astype(np.int64), [[-int(n)] for n in lengths]  # other lengths have a cell each
@@ -98,8 +111,9 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, bor
             if len(usual):
                 cosine = _matrix(batch.column("vector").take(pa.array(usual)), size) @ centroids.value.T
                 homes[usual] = np.argmax(cosine, 1)
-                for i, near in zip(usual.tolist(), cosine >= cosine.max(1)[:, None] - border, strict=True):
-                    visits[i] = np.flatnonzero(near).tolist()
+                for i, row in zip(usual.tolist(), cosine, strict=True):
+                    h = homes[i]
+                    visits[i] = (h + np.flatnonzero(row[h] - row[h:] <= reach * apart[h, h:] + ROUNDING)).tolist()
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(homes), pa.array(visits, pa.list_(pa.int64()))], names=["id", "copies", "vector", "home", "visits"])
 
     element = vectors.schema["embedding"].dataType.simpleString()
@@ -110,14 +124,14 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, bor
     blocks = {r.cell: (-(-r.residents // BLOCK) or 1, -(-(r.rows - r.residents) // BLOCK)) for r in filled.collect()}
     grid = spark.createDataFrame([(c, int(h), int(v)) for c, (h, v) in blocks.items()], "cell long, home_blocks int, visit_blocks int")
     spread = F.xxhash64("id")
-    sides = placed.select("id", "copies", "vector", F.col("home").alias("cell"), F.lit(True).alias("resident")).union(
-        placed.select("id", "copies", "vector", F.explode("visits"), F.lit(False))
+    sides = placed.select("id", "copies", "vector", F.col("home").alias("cell"), F.lit(True).alias("resident"), F.lit(False).alias("foreign")).union(
+        placed.select("id", "copies", "vector", "home", F.explode("visits").alias("cell")).select("id", "copies", "vector", "cell", F.lit(False), F.col("cell") != F.col("home"))
     )
     dealt = (
         sides.join(F.broadcast(grid), "cell")  # at most MAX_CELLS rows and one for each vector length
         .withColumn("own", F.pmod(spread, F.when(F.col("resident"), F.col("home_blocks")).otherwise(F.col("visit_blocks"))).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(F.col("resident"), F.col("visit_blocks")).otherwise(F.col("home_blocks")) - 1)))
-        .select("cell", F.when(F.col("resident"), F.col("own")).otherwise(F.col("other")).alias("h"), F.when(F.col("resident"), F.col("other")).otherwise(F.col("own")).alias("v"), "id", "copies", "vector", "resident")
+        .select("cell", F.when(F.col("resident"), F.col("own")).otherwise(F.col("other")).alias("h"), F.when(F.col("resident"), F.col("other")).otherwise(F.col("own")).alias("v"), "id", "copies", "vector", "resident", "foreign")
     )
     linked = dealt.groupBy("cell", "h", "v").applyInArrow(lambda t: _links(t, threshold), "id long, links long, other long").persist()
     counts = linked.groupBy("id").agg(F.sum("links").alias("links"))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from ridewatch.llm import embedding_dedup
 from ridewatch.llm.embedding_dedup import near_duplicate_vectors
 from ridewatch.llm.language_id import identify_language, language_dictionaries
 from ridewatch.llm.packing import Capacity, best_fit, pack_documents
@@ -106,6 +107,24 @@ def test_embedding_links_equal_brute_force(spark):
     assert [found[i].component_id for i in range(205)] == [*group.tolist(), *range(200, 205)]
 
 
+@pytest.mark.parametrize("threshold", [0.9, 0.5])
+def test_embedding_links_cross_the_borders_of_small_cells(spark, monkeypatch, threshold):
+    monkeypatch.setattr(embedding_dedup, "CELL_SIZE", 10)
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 30)
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(300, 6))
+    vectors[290:] = vectors[:10]
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    near = unit @ unit.T >= threshold
+    group = np.arange(300)
+    for _ in range(300):
+        group = np.where(near, group[None, :], 300).min(1)
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = {r.vec_id: r for r in near_duplicate_vectors(rows, threshold).collect()}
+    assert [found[i].n_links for i in range(300)] == (near.sum(1) - 1).tolist()
+    assert [found[i].component_id for i in range(300)] == group.tolist()
+
+
 def sentences(rng, words, n):
     return [" ".join(rng.choices(words, k=30)) for _ in range(n)]
 
