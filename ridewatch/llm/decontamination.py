@@ -23,7 +23,7 @@ from ridewatch.llm.tables import slices
 from ridewatch.llm.words import ALNUM, Words, hash_words, window_hashes
 
 WINDOW = 10
-#: Bytes of windows that are broadcast at once; a larger benchmark is scanned for in several passes.
+#: Bytes of windows in one broadcast; a larger benchmark is split into several, and all their hits count together.
 MAX_BROADCAST_BYTES = 64 << 20
 _FILTER_BITS = 20
 
@@ -146,39 +146,39 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = WI
     )
 
 
-def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, max_hit_share: float = 0.5) -> DataFrame:
+def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, max_hit_share: float = 0.5, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Cut every benchmark passage out of ``text``; drop documents of which more than ``max_hit_share`` was hit.
 
     Other columns are kept, and ``n_chars`` is brought up to date where there is one. A line break
     takes a passage's place, so that the text around it doesn't run together.
     """
     context = docs.sparkSession.sparkContext
+    indexes = [context.broadcast(index) for index in benchmark_indexes(benchmark, window, max_bytes)]
 
-    def clean(index):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches):
-                words = hash_words(batch.column("text"), ALNUM)
-                hit, items = index.value.search(words)
-                if not items:
-                    yield batch
-                    continue
-                texts, keep = batch.column("text").to_pylist(), np.ones(batch.num_rows, np.bool_)
-                offsets = np.concatenate(([0], np.cumsum([len((t or "").encode()) for t in texts])))
-                for r in items:
-                    a, b = words.first[r], words.first[r + 1]
-                    keep[r] = hit[a:b].mean() <= max_hit_share
-                    turns = np.flatnonzero(np.diff(np.concatenate(([0], hit[a:b].astype(np.int8), [0]))))
-                    raw, parts, at = texts[r].encode(), [], 0
-                    for i, j in turns.reshape(-1, 2):
-                        parts.append(raw[at : words.starts[a + i] - offsets[r]])
-                        at = int(words.ends[a + j - 1] - offsets[r])
-                    texts[r] = b"\n".join([*parts, raw[at:]]).decode()
-                place = batch.schema.get_field_index("text")
-                yield batch.set_column(place, batch.schema.field(place), pa.array(texts, batch.schema.field(place).type)).filter(pa.array(keep))
-
-        return run
-
-    out = docs
-    for index in benchmark_indexes(benchmark, window):
-        out = out.mapInArrow(clean(context.broadcast(index)), docs.schema)
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words = hash_words(batch.column("text"), ALNUM)
+            hit, rows = np.zeros(len(words.hashes), np.bool_), set()
+            for index in indexes:  # all search the whole text, as passages of different indexes overlap
+                found, items = index.value.search(words)
+                hit |= found
+                rows.update(items)
+            if not rows:
+                yield batch
+                continue
+            texts, keep = batch.column("text").to_pylist(), np.ones(batch.num_rows, np.bool_)
+            offsets = np.concatenate(([0], np.cumsum([len((t or "").encode()) for t in texts])))
+            for r in rows:
+                a, b = words.first[r], words.first[r + 1]
+                keep[r] = hit[a:b].mean() <= max_hit_share
+                turns = np.flatnonzero(np.diff(np.concatenate(([0], hit[a:b].astype(np.int8), [0]))))
+                raw, parts, at = texts[r].encode(), [], 0
+                for i, j in turns.reshape(-1, 2):
+                    parts.append(raw[at : words.starts[a + i] - offsets[r]])
+                    at = int(words.ends[a + j - 1] - offsets[r])
+                texts[r] = b"\n".join([*parts, raw[at:]]).decode()
+            place = batch.schema.get_field_index("text")
+            yield batch.set_column(place, batch.schema.field(place), pa.array(texts, batch.schema.field(place).type)).filter(pa.array(keep))
+
+    out = docs.mapInArrow(clean, docs.schema) if indexes else docs
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out

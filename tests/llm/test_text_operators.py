@@ -101,6 +101,16 @@ def test_benchmark_passages_are_found_and_cut(spark):
     assert kept[1] == around and kept[2] is None
 
 
+def test_a_benchmark_of_several_broadcasts_cuts_the_same_text(spark):
+    item = " ".join(f"q{i}" for i in range(19))
+    items = spark.createDataFrame([("a", item)], "item_id string, text string")
+    around = " ".join(f"w{i}" for i in range(30))
+    docs = documents(spark, [f"{around} {item} {around}", f"{item} w1 w2 w3 w4 w5", around])
+    for max_bytes in (1 << 20, 300):
+        kept = {r.doc_id: r.text for r in remove_benchmark_text(docs, items, max_bytes=max_bytes).collect()}
+        assert kept == {0: f"{around} \n {around}", 2: around}
+
+
 def test_predictions_after_a_word_sum_to_one(spark):
     texts = ["a b a b a c", "b a c", "a a a a a b", "c"]
     every = [f"{x} {y}" for x in "abc" for y in ["a", "b", "c", "unknown"]] + ["a", "b", "c"]
