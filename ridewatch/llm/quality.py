@@ -25,10 +25,8 @@ from ridewatch.llm.words import text_bytes
 
 BITS = 16
 MAX_GRAM = 3
-#: The model is fitted on so many labelled documents at most.
+#: The model is fitted on so many labelled documents at most, each with its whole text, as it is scored.
 SAMPLE_DOCS = 12_000
-#: A sampled document teaches with its first so many bytes; every text is scored whole.
-SAMPLE_BYTES = 20_000
 #: Features that say the same of a text's repetitiveness, so that it weighs as much as its letters.
 REPETITION = 8
 FEATURES = (1 << BITS) + 64 * 64 * REPETITION
@@ -143,7 +141,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample_docs: int = S
 
     found = (
         docs.join(F.broadcast(sample), "doc_id")  # bounded by sample_docs
-        .select(F.xxhash64("doc_id").alias("key"), F.col("quality").cast("int").alias("quality"), F.substring("text", 1, SAMPLE_BYTES).alias("text"))
+        .select(F.xxhash64("doc_id").alias("key"), F.col("quality").cast("int").alias("quality"), "text")
         .mapInArrow(run, "key long, quality int, features binary")
         .toArrow()
         .sort_by([("key", "ascending"), ("quality", "ascending")])

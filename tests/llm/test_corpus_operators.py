@@ -152,6 +152,16 @@ def test_quality_of_held_out_texts(spark):
     assert {r.quality_score for r in score_quality(docs, train_quality_model(docs, labels.where("false"))).collect()} == {0.5}
 
 
+def test_quality_is_learned_from_whole_texts(spark):
+    rng = random.Random(2)
+    plain, good, bad = "some words that any page holds".split(), "careful prose about rivers and towns".split(), "click buy now free $$$ winner".split()
+    texts = [" ".join(rng.choices(plain, k=6000) + rng.choices(bad if i % 2 else good, k=300)) for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(40)], "doc_id long, quality int")
+    rows = score_quality(docs, train_quality_model(docs, labels)).where("doc_id >= 40").collect()
+    assert all((r.quality_score >= 0.5) == (r.doc_id % 2 == 0) for r in rows)
+
+
 @needs_tokenizer
 def test_pipeline_stages_keep_the_columns_of_documents(spark):
     folder = data_dir("sf0.001")
