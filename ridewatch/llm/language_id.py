@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ridewatch.llm.tables import extended, slices
 
 UNDETERMINED = "und"
-#: The model is fitted on so many labelled documents a language at most, and so many bytes of each.
+#: The model is fitted on so many different texts a language at most, and on a passage of so many characters of each.
 SAMPLE_DOCS = 400
 SAMPLE_BYTES = 1000
 CHUNK_CHARS = 4000
@@ -39,14 +39,16 @@ def letters(text: str) -> str:
 def language_dictionaries(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_bytes: int = SAMPLE_BYTES) -> dict[str, bytes]:
     """Training passages by language, from ``text`` and ``lang`` of a bounded sample of documents.
 
-    Languages with more labelled texts come first.
+    Copies of a text count once. A passage can lie anywhere in its text, so that headers which many
+    texts share don't crowd out what follows. Languages with more labelled texts come first.
     """
     keyed = labelled.where("lang is not null and text is not null").select("lang", F.xxhash64("text").alias("key"), "text")
     drawn = Window.partitionBy("lang").orderBy("key")
-    chosen = keyed.select("lang", "key").withColumn("n", F.row_number().over(drawn)).where(F.col("n") <= sample_docs).drop("n").distinct()
+    chosen = keyed.select("lang", "key").distinct().withColumn("n", F.row_number().over(drawn)).where(F.col("n") <= sample_docs).drop("n")
+    start = F.pmod("key", F.greatest(F.length("text") - sample_bytes, F.lit(0)) + 1).cast("int") + 1
     passages = (
         keyed.join(F.broadcast(chosen), ["lang", "key"])  # bounded by sample_docs for each language
-        .select("lang", "key", F.substring("text", 1, sample_bytes).alias("text"))
+        .select("lang", "key", F.substring("text", start, F.lit(sample_bytes)).alias("text"))
         .distinct()
         .orderBy("lang", "key")
         .collect()

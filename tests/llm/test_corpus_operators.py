@@ -140,6 +140,17 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in identify_language(spark.createDataFrame(asked, "text string, expected string"), {}).collect()} == {"und"}
 
 
+def test_dictionaries_learn_from_all_texts_and_all_of_a_text(spark):
+    texts = spark.createDataFrame([(f"text{w}",) for w in "abcde"], "text string").orderBy(F.xxhash64("text"))
+    first, *others = [r.text for r in texts.collect()]
+    copies = spark.createDataFrame([(t, "en") for t in [first] * 20 + others], "text string, lang string")
+    assert sorted(language_dictionaries(copies, sample_docs=5)["en"].decode().split()) == sorted([first, *others])
+    header = "header " * 20
+    long = spark.createDataFrame([(header + f"body{w} " * 200, "en") for w in "abcdefgh"], "text string, lang string")
+    found = language_dictionaries(long, sample_bytes=100)["en"].decode()
+    assert found.count("body") > found.count("header")
+
+
 def test_quality_of_held_out_texts(spark):
     rng = random.Random(1)
     good, bad = "careful prose about rivers and towns".split(), "click buy now free $$$ winner".split()
