@@ -7,6 +7,8 @@ while an explicit JSON ``null`` is a Variant null.  Typed extraction uses
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -74,16 +76,33 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def read_document(text: Column, fields: str) -> Column:
-    """JSON text as ``struct<d: struct<fields>, h: bigint>``, in one parse.
+    """JSON text as an array of two structs: the declared ``fields`` of the text's
+    object, and a mark that shows where the text ends (see ``is_object``).
 
-    The text is wrapped together with its own hash, which comes back only if the
-    text is exactly one JSON value (see ``is_document``). ``d`` is NULL when that
-    value is not an object.
+    The text stands in a list together with its own hash. The list has exactly two
+    elements, the second one that hash, only if the text is exactly one JSON value:
+    text that goes on after its value adds elements or ends the list early. The
+    whole array is NULL for text that is malformed or, but for ``null``, no object.
     """
-    wrapped = F.concat(F.lit('{"d":'), text, F.lit(',"h":'), F.xxhash64(text).cast("string"), F.lit("}"))
-    return F.from_json(wrapped, f"d struct<{fields}>, h bigint", _STRICT_JSON)
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"h":'), F.xxhash64(text).cast("string"), F.lit("}]"))
+    return F.from_json(wrapped, f"array<struct<{fields}, h: bigint>>", _STRICT_JSON)
+
+
+def with_document(text: Column, fields: str, use: Callable[[Column], Column]) -> Column:
+    """What ``use`` makes of ``read_document``'s result, which is computed once however often it is used."""
+    return F.get(F.transform(F.array(read_document(text, fields)), use), 0)
+
+
+def is_object(text: Column, read: Column) -> Column:
+    """Whether ``text``, read by ``read_document``, is valid UTF-8 holding exactly one JSON object."""
+    whole = (F.size(read) == 2) & F.get(read, 0).isNotNull() & (F.get(read, 1).getField("h") == F.xxhash64(text))
+    return F.coalesce(F.is_valid_utf8(text) & whole, F.lit(False))
 
 
 def is_document(text: Column, read: Column) -> Column:
-    """Whether ``text``, read by ``read_document``, is valid UTF-8 holding exactly one JSON value."""
-    return F.coalesce(F.is_valid_utf8(text) & (read.getField("h") == F.xxhash64(text)), F.lit(False))
+    """Whether ``text``, read by ``read_document``, is valid UTF-8 holding exactly one
+    JSON value of any kind. Only text that is no object is parsed again."""
+    wrapped = F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
+    again = F.from_json(wrapped, "array<variant>", _STRICT_JSON)
+    whole = (F.size(again) == 2) & (F.try_variant_get(F.get(again, 1), "$", "bigint") == F.xxhash64(text))
+    return F.when(is_object(text, read), F.lit(True)).otherwise(F.coalesce(F.is_valid_utf8(text) & whole, F.lit(False)))

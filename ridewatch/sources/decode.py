@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridewatch.functions.json_fields import field_int, is_document, is_json_null, read_document
+from ridewatch.functions.json_fields import field_int, is_document, is_json_null, is_object, read_document, with_document
 from ridewatch.functions.times import epoch_text_to_timestamp
 
 UPDATE_COLUMNS = [
@@ -42,9 +42,9 @@ MESSAGE_FIELDS = (
 
 
 def _parsed(records: DataFrame, keep: list[str]) -> DataFrame:
-    """Each record's ``keep`` columns with ``_m``, its declared fields (NULL
-    unless an object), and ``_valid``, whether the value is valid UTF-8 text
-    holding one JSON value.
+    """Each record's ``keep`` columns with ``_text``, its value as text, ``_read``,
+    that text parsed, and ``_m``, its declared fields (NULL unless it is valid UTF-8
+    text holding exactly one JSON object).
 
     The value is parsed by one generator call per record, and filters stay above
     it: they can be neither pushed below a repartition nor evaluated twice.
@@ -52,18 +52,18 @@ def _parsed(records: DataFrame, keep: list[str]) -> DataFrame:
     text = F.col("value").cast("string")
     read = F.struct(read_document(text, MESSAGE_FIELDS).alias("_read"), text.alias("_text"))
     return records.select(*keep, F.inline(F.array(read))).select(
-        *keep, F.col("_read.d").alias("_m"), is_document(F.col("_text"), F.col("_read")).alias("_valid")
+        *keep, "_text", "_read", F.when(is_object(F.col("_text"), F.col("_read")), F.get("_read", 0)).alias("_m")
     )
 
 
-def _reason(m: Column, valid: Column) -> Column:
+def _reason(text: Column, read: Column) -> Column:
     """The rejection reason of a parsed non-NULL value (see ``rejection_reason``)."""
-    wait = m.getField("waitTime")
+    wait = F.get(read, 0).getField("waitTime")
     bad_wait = wait.isNotNull() & ~is_json_null(wait) & field_int(wait).isNull()
     return (
-        F.when(~valid, F.lit("malformed"))
-        .when(m.isNull(), F.lit("not_object"))
-        .when(bad_wait, F.lit("bad_wait"))
+        F.when(is_object(text, read), F.when(bad_wait, F.lit("bad_wait")))
+        .when(is_document(text, read), F.lit("not_object"))
+        .otherwise(F.lit("malformed"))
     )
 
 
@@ -85,7 +85,7 @@ def decode_lenient(records: DataFrame, keep: list[str] | None = None) -> DataFra
     offset).  Repeated records stay: each gives its own row.
     """
     keep = ["topic", "partition", "offset"] if keep is None else keep
-    readable = _parsed(records, keep).where(F.col("_valid") & F.col("_m").isNotNull())
+    readable = _parsed(records, keep).where(F.col("_m").isNotNull())
     typed = readable.select(*keep, *_typed_fields("_m"))
     return typed.withColumn("event_time", epoch_text_to_timestamp(F.col("timestamp_ms")))
 
@@ -103,15 +103,14 @@ def rejection_reason(value: Column) -> Column:
     convertible to INT.  NULL values are not classified (they are skipped).
     """
     text = value.cast("string")
-    read = read_document(text, MESSAGE_FIELDS)
-    return F.when(value.isNotNull(), _reason(read.getField("d"), is_document(text, read)))
+    return F.when(value.isNotNull(), with_document(text, MESSAGE_FIELDS, lambda read: _reason(text, read)))
 
 
 def quarantine_records(records: DataFrame) -> DataFrame:
     """Records strict decoding rejects, with their reason."""
     cols = ["topic", "partition", "offset", "key", "value"]
     parsed = _parsed(records.where(F.col("value").isNotNull()), cols)
-    return parsed.select(*cols, _reason(F.col("_m"), F.col("_valid")).alias("reason")).where(
+    return parsed.select(*cols, _reason(F.col("_text"), F.col("_read")).alias("reason")).where(
         F.col("reason").isNotNull()
     )
 
@@ -127,7 +126,7 @@ def decode_strict(records: DataFrame, on_bad: str = "fail") -> DataFrame:
     parsed = _parsed(records.where(F.col("value").isNotNull()), ["topic", "partition", "offset", "timestamp"])
     base = parsed.select(
         "topic", "partition", "offset", "timestamp", "_m",
-        _reason(F.col("_m"), F.col("_valid")).alias("_reason"),
+        _reason(F.col("_text"), F.col("_read")).alias("_reason"),
     )
     if on_bad == "fail":
         msg = F.concat(

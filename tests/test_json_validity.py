@@ -16,6 +16,12 @@ TEXTS = {
     '{"entityId": "a"} xyz': "malformed",
     '{"entityId": "a"}{"entityId": "b"}': "malformed",
     '{"entityId": "a"}, "h": 1}': "malformed",
+    '{"entityId": "a"},"x":1': "malformed",
+    '1,"d":{}': "malformed",
+    '{"entityId": "a"},{"entityId": "b"}': "malformed",
+    '{"entityId": "a"}],[{"entityId": "b"}': "malformed",
+    "[1],[2]": "malformed",
+    '{"entityId": "a"} // note': "malformed",
     "{'entityId': 'a'}": "malformed",
     '{"entityId": "a"': "malformed",
     "": "malformed",
