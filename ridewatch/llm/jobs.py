@@ -13,6 +13,7 @@ from ridewatch.llm.language_model import score_texts
 from ridewatch.llm.licenses import scan_licences
 from ridewatch.llm.packing import pack_documents
 from ridewatch.llm.quality import score_quality, train_quality_model
+from ridewatch.llm.sentence_pieces import decode_texts, encode_texts
 from ridewatch.llm.sharding import assign_shards
 from ridewatch.llm.tables import crc_remainder, read_corpus
 
@@ -88,3 +89,14 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard of every document, in shards of at most 64 MB of text."""
     docs = read_corpus(spark, data_dir, "documents", ["doc_id", "text"])
     return assign_shards(docs, "doc_id", F.octet_length("text"), SHARD_BYTES).drop("text")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document in SentencePiece ids and back: how many ids, and hashes of the ids and of the text that they give."""
+    encoded = encode_texts(read_corpus(spark, data_dir, "documents", ["doc_id", "text"])).drop("text")
+    return decode_texts(encoded).select(
+        "doc_id",
+        (F.octet_length("piece_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("piece_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

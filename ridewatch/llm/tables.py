@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -49,3 +49,21 @@ def saved(rows: DataFrame, job: str) -> DataFrame:
     path = f"{new_run_dir(rows.sparkSession, job)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def numbered(rows: DataFrame, group: str, order: list[str], job: str) -> DataFrame:
+    """The rows with ``place``, their number from 0 in their ``group`` by ``order`` (nulls first), and ``total``, the group's rows.
+
+    ``group`` must not be null. Rows are sorted by ranges, so a large group fills many tasks. Each row's
+    number in its task is known from its place there, and one summary row for each group and task
+    counts those before it.
+    """
+    keys = [group, *order]
+    ranged = saved(rows, job).repartitionByRange(*keys).sortWithinPartitions(*keys)
+    ranged = saved(ranged.withColumn("_row", F.monotonically_increasing_id()), job)
+    ranged = ranged.withColumn("_task", F.shiftright("_row", 33))
+    runs = ranged.groupBy(group, "_task").agg(F.min("_row").alias("_first"), F.count("*").alias("_rows"))
+    whole = Window.partitionBy(group)
+    earlier = whole.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select(group, "_task", (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"), F.sum("_rows").over(whole).alias("total"))
+    return ranged.join(runs, [group, "_task"]).select(*rows.columns, (F.col("_row") + F.col("_shift")).alias("place"), "total")
