@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridewatch.functions.times import epoch_text_to_timestamp
-from ridewatch.operators import aggregates, filters, latest, sequences, sketches, windows
-from ridewatch.operators.forecast import forecast_waits
+from ridewatch.operators import aggregates, filters, latest, parks, resample, sequences, sketches, windows
+from ridewatch.operators.forecast import backtest_forecasts, forecast_waits
 from ridewatch.sources.tables import read_table
 
 
@@ -167,3 +167,20 @@ def ride_uptime_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ride id and UTC day: observations and the shares reporting exactly
     OPERATING and DOWN, for availability reports."""
     return aggregates.status_shares_per_day(ride_updates(spark, data_dir), "entityId", UPTIME_STATUSES)
+
+
+def resample_waits_1min(spark: SparkSession, data_dir: str, reach_minutes: int = resample.REACH_MINUTES) -> DataFrame:
+    """Every ride's waits on an even one-minute grid, bridging missed polls."""
+    return resample.resample_waits(ride_updates(spark, data_dir), reach_minutes)
+
+
+def wait_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the next-hour forecast did at past cut-off times, against repeating the last wait."""
+    return backtest_forecasts(ride_updates(spark, data_dir))
+
+
+def park_busy_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How busy each park is by hour of its local day."""
+    return parks.busy_hours(ride_updates(spark, data_dir), read_table(spark, data_dir, "ride_parks")).select(
+        "feed_id", "timezone", "local_hour", "n_obs", "n_rides", "avg_wait", "max_wait"
+    )

@@ -93,3 +93,20 @@ def wait_stats_by_park_1min(spark: SparkSession, data_dir: str, size: str = "1 m
     return aggregates.rolled_up_wait_stats(per_ride, "entityId", ["window_start", "window_end", "feed_id"]).select(
         "window_start", "window_end", "feed_id", "n_rides", "n_obs", "avg_wait", "max_wait"
     )
+
+
+def feed_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the hourly forecasts inside landed documents were from the mean wait of that hour, by hours of lead.
+
+    Waits are averaged per ride and hour before they meet the forecasts. Forecasts of hours that had begun, or without any wait, are left out.
+    """
+    docs = documents(spark, data_dir)
+    events = snapshots.flatten_snapshots(docs).where(filters.is_operating() & F.col("entityId").isNotNull())
+    hour = (F.floor(F.col("timestamp_ms") / 3_600_000) * 3600).alias("hour")
+    actual = events.groupBy("entityId", hour).agg(F.avg("waitTime").alias("actual"))
+    lead = F.col("hour") * 1_000_000 - F.unix_micros("fetched_at")
+    ahead = snapshots.published_forecasts(docs).withColumn("lead_hours", F.ceil(lead / 3_600_000_000).cast("int")).where(lead > 0)
+    error = F.col("forecast") - F.col("actual")
+    return ahead.join(actual, ["entityId", "hour"]).groupBy("lead_hours").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.abs(error)).alias("mae"), F.avg(error).alias("bias")
+    )

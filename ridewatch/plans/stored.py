@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridewatch.operators import filters
+from ridewatch.operators.numbering import number_in_order
 from ridewatch.plans import history
 from ridewatch.schemas import RANKED_COLUMNS
 from ridewatch.session import new_run_dir
@@ -20,6 +22,8 @@ from ridewatch.sinks import tables
 from ridewatch.sources.tables import read_table
 
 KEY = ["window_end_time", "ride_rank"]
+PARTITION = tables.PARTITION_COLUMN
+DATABASE = "wait_times"
 
 
 def stored_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,3 +152,26 @@ def upsert_rankings(spark: SparkSession, data_dir: str, table_path: str | None =
     staging = path.rstrip("/") + "_staging/" + new_run_dir(spark, "upsert").rsplit("/", 1)[1]
     tables.upsert_on_rank(spark, path, history.minute_rankings(spark, data_dir), staging)
     return tables.read_ranking_table(spark, path)
+
+
+def repaired_rankings(stored: DataFrame, staging: str) -> DataFrame:
+    """Stored rankings without invalid and repeated rows, each window's ranks 1 to n by falling wait, equal waits in their old order."""
+    valid = stored.where(filters.ranks_for_table()).select(*RANKED_COLUMNS).distinct()
+    order = {"_wait": -F.col("waitTime").cast("long"), "_rank": F.col("ride_rank"), "_id": F.col("entityId"), "_name": F.col("name")}
+    ranked = number_in_order(valid, PARTITION, order, staging)
+    return ranked.withColumn("ride_rank", (F.col("place") + 1).cast("int")).select(*RANKED_COLUMNS)
+
+
+def repair_stored_rankings(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    """Repair the stored ranking table and publish the result under ``name``, which readers see change at once.
+
+    When ``name`` exists it is repaired itself, and left alone if every window is in order.
+    """
+    run = new_run_dir(spark, "repair_stored_rankings")
+    name = name or "repaired_rankings_" + run.rsplit("/", 1)[1]
+    table = f"{DATABASE}.{name}"
+    exists = spark.catalog.tableExists(table)
+    stored = spark.table(table) if exists else stored_rankings(spark, data_dir)
+    if not exists or not integrity_report(stored).where("not ok").isEmpty():
+        tables.publish_version(repaired_rankings(stored, run + "/sorted"), DATABASE, name, PARTITION)
+    return spark.table(table).select(*RANKED_COLUMNS)

@@ -31,6 +31,13 @@ FEED_SNAPSHOT = T.StructType([
     T.StructField("payload", T.StringType()),
 ])
 
+RIDE_PARK = T.StructType([
+    T.StructField("entityId", T.StringType()),
+    T.StructField("feed_id", T.StringType()),
+    T.StructField("park_name", T.StringType()),
+    T.StructField("timezone", T.StringType()),
+])
+
 CONSUMER_OFFSET = T.StructType([
     T.StructField("group_id", T.StringType()),
     T.StructField("topic", T.StringType()),
@@ -55,6 +62,7 @@ TABLE_SCHEMAS = {
     "ride_messages": TOPIC_RECORD,
     "ride_updates": RIDE_UPDATE,
     "feed_snapshots": FEED_SNAPSHOT,
+    "ride_parks": RIDE_PARK,
     "consumer_offsets": CONSUMER_OFFSET,
     "ranked_wait_times": RANKED_WAIT_TIMES,
 }

@@ -8,7 +8,7 @@ options mirror the reading jobs: a topic, a consumer group and a start point.
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,8 @@ class TopicSource:
     ``path`` (with ``glob``) reads a folder of Parquet files in topic-record
     shape.  ``bootstrap_servers`` reads the Kafka topic ``topic`` instead.
     ``group_id`` names the consumer group; ``starting`` is 'earliest',
-    'latest' or a mapping of partition to offset.  ``min_tasks`` spreads a
+    'latest' or a mapping of partition to offset; ``partitions`` is their
+    number, as Kafka wants an offset for each.  ``min_tasks`` spreads a
     stream's micro-batches over at least that many tasks before decoding:
     Kafka splits offset ranges (``minPartitions``, no shuffle), while a
     folder's batch, which may hold a single large file, is round-robin
@@ -41,8 +42,14 @@ class TopicSource:
     starting: str | dict = "earliest"
     max_files_per_trigger: int | None = None
     min_tasks: int | None = None
+    partitions: int | None = None
     kafka_options: dict = field(default_factory=dict)
 
+    def starting_at(self, offsets: DataFrame) -> TopicSource:
+        """This source from saved offsets on (``topic, partition, start_offset``, a row per partition); without any, unchanged."""
+        saved = {r.partition: r.start_offset for r in offsets.where(F.col("topic") == self.topic).collect()}
+        return replace(self, starting=saved) if saved else self
+
     def kafka_reader_options(self) -> dict:
         opts = {
             "kafka.bootstrap.servers": self.bootstrap_servers,
@@ -52,9 +59,9 @@ class TopicSource:
         if self.group_id:
             opts["kafka.group.id"] = self.group_id
         if isinstance(self.starting, dict):
-            opts["startingOffsets"] = json.dumps(
-                {self.topic: {str(p): int(o) for p, o in self.starting.items()}}
-            )
+            # Partitions without a saved offset are read from their earliest record (-2).
+            known = {str(p): int(o) for p, o in self.starting.items()}
+            opts["startingOffsets"] = json.dumps({self.topic: {str(p): -2 for p in range(self.partitions or 0)} | known})
         else:
             opts["startingOffsets"] = self.starting
         if self.min_tasks:

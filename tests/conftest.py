@@ -5,7 +5,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["ride_messages", "ride_updates", "feed_snapshots", "consumer_offsets", "ranked_wait_times"]
+TABLES = ["ride_messages", "ride_updates", "feed_snapshots", "consumer_offsets", "ranked_wait_times", "ride_parks"]
 
 
 def data_root() -> str:
