@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridewatch.session import ensure_rdd_checkpoint_dir
+from ridewatch.llm.tables import saved
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -27,15 +27,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two integer columns; loops, repeated edges and nulls are ignored. Alternating
     stars shorten every path, so a few rounds do, and a hub is only ever reduced to its minimum.
-    Each round is checkpointed to the shared folder, which cuts its lineage.
+    Each round is stored in the shared folder, in as few files as its edges need, which cuts its lineage.
     """
-    ensure_rdd_checkpoint_dir(edges.sparkSession)
     a, b = (F.col(f"`{c}`").cast("long") for c in edges.columns[:2])
-    now = edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a > b").distinct().checkpoint()
+    now = edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a > b").distinct()
+    now = saved(now, "components")
     state = None
     while True:
         found = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if found == state or not found[0]:
             return now.select(F.col("a").alias("id"), F.col("b").alias("component_id"))
         state = found
-        now = _small_star(_large_star(now).distinct()).distinct().checkpoint()
+        now = saved(_small_star(_large_star(now).distinct()).distinct(), "components")

@@ -163,15 +163,16 @@ def _open_sets(table: pa.Table, percent: int) -> pa.Table:
 
 
 def _join_blocks(table: pa.Table, size: int, percent: int) -> pa.Table:
-    """Links between sets of two blocks, as far as they connect classes."""
+    """Links between the classes of sets of two blocks, as far as they connect them."""
     block = _Block(table, percent)
+    given = block.classes.copy()
     sets = shingle_sets(table["text"], size)
     links = []
     for i, near in block.candidates():
         shared = _shared(sets[i], [sets[j] for j in near.tolist()])
         for j in near[100 * shared >= percent * (block.sizes[near] + len(sets[i]) - shared)].tolist():
             if block.classes[i] != block.classes[j]:
-                links.append((block.keys[i], block.keys[j]))
+                links.append((given[i], given[j]))
                 block.classes[block.classes == block.classes[j]] = block.classes[i]
     a, b = zip(*links, strict=True) if links else ((), ())
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
@@ -256,7 +257,8 @@ def near_duplicate_texts(docs: DataFrame, percent: int = PERCENT, size: int = SH
     links = saved(measured.join(texts(measured), "key").groupBy("pivot", "block").applyInArrow(lambda t: _measure(t, size, percent), "a long, b long"), "jaccard-join")
 
     # What is left are links between classes, in regions that hold more than one.
-    classes = connected_components(links).withColumnRenamed("id", "key").withColumnRenamed("component_id", "class")
+    # Both runs over links are short: the second one sees classes, not sets.
+    classes = connected_components(links).select(F.col("id").alias("key"), F.col("component_id").alias("class"))
     sorted_out = compared.join(classes, "key", "left").select("pivot", "key", "far", F.coalesce("class", "key").alias("class"))
     mixed = sorted_out.groupBy("pivot").agg(F.min("class").alias("one"), F.max("class").alias("other")).where("one < other").select("pivot")
     rest = sorted_out.join(mixed, "pivot")
@@ -265,8 +267,9 @@ def near_duplicate_texts(docs: DataFrame, percent: int = PERCENT, size: int = SH
     dealt = _deal(rest.join(unsettled, ["pivot", "key"], "left_semi"), TEXT_BLOCK).join(sketches, "key")
     joined = dealt.join(texts(unsettled), "key").groupBy("pivot", "h", "v").applyInArrow(lambda t: _join_blocks(t, size, percent), "a long, b long")
 
-    groups = connected_components(links.union(joined)).withColumnRenamed("id", "key")
-    classes = keyed.join(groups, "key", "left").select("key", F.coalesce("component_id", "key").alias("class"), "doc_id")
+    groups = connected_components(joined).select(F.col("id").alias("class"), F.col("component_id").alias("group"))
+    classes = keyed.join(classes, "key", "left").select("key", F.coalesce("class", "key").alias("class"), "doc_id")
+    classes = classes.join(groups, "class", "left").select("key", F.coalesce("group", "class").alias("class"), "doc_id")
     least = classes.groupBy("class").agg(F.min("doc_id").alias("component_id"))
     named = classes.select("key", "class").join(least, "class").select("key", "component_id")
     return (
