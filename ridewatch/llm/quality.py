@@ -81,14 +81,15 @@ class QualityModel:
 def _descend(rows: list[np.ndarray], y: np.ndarray, scale: np.ndarray, cost: float, epochs: int, seed: int) -> np.ndarray:
     """Dual coordinate descent for hinge loss on rows scaled to unit length."""
     w, alpha, rng = np.zeros(len(scale)), np.zeros(len(rows)), np.random.default_rng(seed)
-    unit = [scale[r] / max(np.sqrt((scale[r] ** 2).sum()), 1e-12) for r in rows]
+    shrink = [1 / max(np.sqrt((scale[r] ** 2).sum()), 1e-12) for r in rows]
     for _ in range(epochs):
         for i in rng.permutation(len(rows)).tolist():
             if not len(rows[i]):
                 continue
-            new = min(max(alpha[i] + 1 - y[i] * (w[rows[i]] @ unit[i]), 0.0), cost)
+            unit = scale[rows[i]] * shrink[i]
+            new = min(max(alpha[i] + 1 - y[i] * (w[rows[i]] @ unit), 0.0), cost)
             if new != alpha[i]:
-                w[rows[i]] += (new - alpha[i]) * y[i] * unit[i]
+                w[rows[i]] += (new - alpha[i]) * y[i] * unit
                 alpha[i] = new
     return w
 
