@@ -30,7 +30,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 APART = float("-inf")
 #: Parts of texts that a task remembers with their ids.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 codecs.register_error("each_byte", lambda error: ("�" * (error.end - error.start), error.end))
 
@@ -68,7 +68,7 @@ class Vocabulary:
         inner = any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
         self.parts = re.compile("(?s).+" if inner else f"{SPACE}*[^{SPACE}{apart}]+|{SPACE}+|[{apart}]")
         self.known: dict[str, bytes] = {}
-        self.goes = lru_cache(1 << 18)(self._goes)
+        self.goes = lru_cache(1 << 17)(self._goes)
 
     def merge(self, text: str) -> list[str]:
         """Join the best-scored neighbours, the leftmost of equals, until none is a piece."""
