@@ -107,6 +107,7 @@ def feed_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     lead = F.col("hour") * 1_000_000 - F.unix_micros("fetched_at")
     ahead = snapshots.published_forecasts(docs).withColumn("lead_hours", F.ceil(lead / 3_600_000_000).cast("int")).where(lead > 0)
     error = F.col("forecast") - F.col("actual")
-    return ahead.join(actual, ["entityId", "hour"]).groupBy("lead_hours").agg(
+    # Both sides grow with the documents, whatever their size on disk, so neither is broadcast.
+    return ahead.join(actual.hint("merge"), ["entityId", "hour"]).groupBy("lead_hours").agg(
         F.count(F.lit(1)).alias("n"), F.avg(F.abs(error)).alias("mae"), F.avg(error).alias("bias")
     )

@@ -38,3 +38,8 @@ def test_no_python_udf(spark, job):
     p = plan(job(spark, data_dir("sf0.001")))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in p
+
+
+def test_feed_forecasts_meet_actual_waits_without_a_broadcast(spark):
+    p = plan(snapshots.feed_forecast_accuracy(spark, data_dir("sf0.001")))
+    assert "SortMergeJoin" in p and "Broadcast" not in p
