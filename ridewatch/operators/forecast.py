@@ -71,7 +71,8 @@ def forecast_waits(
     rows = fitted_rows(updates)
     latest = rows.groupBy("entityId").agg(F.max(F.struct("event_time", "waitTime", "name")).alias("_last"))
     age = (F.unix_millis("event_time") - F.unix_millis("_last.event_time")) / 60000.0
-    fit = rows.join(latest, "entityId").groupBy("entityId").agg(
+    # Landed updates pack so well that a table's size on disk says little about its rows: neither side is broadcast.
+    fit = rows.join(latest.hint("merge"), "entityId").groupBy("entityId").agg(
         F.first("_last").alias("_last"), F.count(F.lit(1)).alias("n_obs"), *weighted_sums(age, half_life_minutes)
     )
     last = F.col("_last.event_time")

@@ -43,3 +43,8 @@ def test_no_python_udf(spark, job):
 def test_feed_forecasts_meet_actual_waits_without_a_broadcast(spark):
     p = plan(snapshots.feed_forecast_accuracy(spark, data_dir("sf0.001")))
     assert "SortMergeJoin" in p and "Broadcast" not in p
+
+
+def test_wait_forecasts_do_not_broadcast_the_history(spark):
+    p = plan(history.wait_forecast_next_hour(spark, data_dir("sf0.001")))
+    assert "SortMergeJoin" in p and "Broadcast" not in p
