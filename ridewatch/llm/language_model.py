@@ -7,26 +7,39 @@ Gibbs sweeps seat the customers of each word anew, given the tables of the sweep
 probability averages the predictions of the last sweeps.
 
 A word that follows another only once always has one table, so sweeps touch repeated pairs alone.
-Counts of pairs, restaurants and words are distributed tables; nothing is gathered on the driver but
-totals. A null text is empty: it is its end alone. Rows that are equal are scored each. Without any
-training text, all words are unknown and equally likely.
+
+Texts are kept in blocks of a few million words. A block sends each pair of words that it holds once,
+with its count, to the bucket of that pair. Buckets add up the counts, and later answer each block
+with the tables of its pairs. So what is shuffled are packed arrays with one entry per pair and block,
+whatever the number of texts. Nothing is gathered on the driver but totals and a bounded list of frequent words.
+
+A null text is empty: it is its end alone. Rows that are equal are scored each. Without any training
+text, all words are unknown and equally likely.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridewatch.llm.tables import saved, slices
+from ridewatch.llm.tables import WorkTables, slices
 from ridewatch.llm.words import SPACED, hash_words, mix
 
-#: What a text ends with, and what stands before its first word.
-END, START = 1, 2
+#: What stands before a word counted by itself, what a text ends with, and what stands before its first word.
+ALONE, END, START = 0, 1, 2
+
+#: Bytes of text in a block, and words of all texts for each bucket.
+BLOCK_BYTES = 12 << 20
+BUCKET_WORDS = 2_000_000
+#: Pairs that begin with a word of at least this share of all words are dealt over all buckets.
+FREQUENT = 1 / 4000
 
 
 @dataclass(frozen=True)
@@ -41,6 +54,29 @@ class Seating:
     averaged: int = 2
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """Where pairs of words are counted: by their first word, or by both where the first is frequent."""
+
+    number: int
+    frequent: np.ndarray
+
+    def of(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
+        both = np.isin(before, self.frequent)
+        place = mix(before ^ np.where(both, mix(word), np.uint64(0))) % np.uint64(self.number)
+        return place.astype(np.min_scalar_type(self.number))
+
+
+@dataclass(frozen=True)
+class PairCounts:
+    """Texts in blocks, the buckets of their pairs, and ``bucket, before, word, customers`` of single words and of pairs that repeat."""
+
+    blocks: DataFrame
+    buckets: Buckets
+    counted: DataFrame
+    tables: WorkTables
+
+
 def seat(customers: np.ndarray, opening: np.ndarray, discount: float, noise: np.ndarray) -> np.ndarray:
     """Tables that the customers of each word fill, where ``opening`` is the weight of a new table.
 
@@ -73,80 +109,263 @@ def _seated(rows: DataFrame, opening: Column, discount: float, sweep: int) -> Da
     return given.mapInArrow(run, f"{kinds}, tables long")
 
 
-def _pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes of all texts with their ends, the hashes before them, and each one's text."""
-    words = hash_words(texts, SPACED)
-    sizes = np.diff(words.first)
-    word = np.insert(words.hashes, words.first[1:], np.uint64(END)).view(np.int64)
-    owner = np.repeat(np.arange(len(sizes)), sizes + 1)
-    before = np.concatenate(([START], word[:-1]))
-    before[np.concatenate(([0], np.cumsum(sizes + 1)[:-1]))] = START
-    return before, word, owner
+def pack(values: np.ndarray) -> bytes:
+    """An array as compressed bytes, the first bytes of all numbers before their second ones."""
+    raw = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
+
+
+def unpack(data: bytes, kind: type) -> np.ndarray:
+    raw = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
-def count_pairs(docs: DataFrame) -> DataFrame:
-    """``before, word, customers``: how often each pair of words stands in texts whose ``train`` is true; other pairs have 0."""
+def _blocks(docs: DataFrame) -> DataFrame:
+    """Texts in blocks: each word is its number in the block's ``vocabulary``, where frequent words come first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            before, word, owner = _pairs(batch.column("text"))
-            train = batch.column("train").to_numpy(zero_copy_only=False)[owner].astype(np.int64)
-            counts = pa.table({"before": before, "word": word, "n": train}).group_by(["before", "word"]).aggregate([("n", "sum")])
-            yield from counts.rename_columns({"n_sum": "n"}).select(["before", "word", "n"]).to_batches()
+        task = TaskContext.get().partitionId() << 32
+        for number, batch in enumerate(slices(batches, max_bytes=BLOCK_BYTES)):
+            words = hash_words(batch.column("text"), SPACED)
+            edges = np.stack([words.first[:-1], words.first[1:]], 1).ravel()
+            marked = np.insert(words.hashes, edges, np.tile(np.array([START, END], np.uint64), batch.num_rows))
+            vocabulary, tokens, counts = np.unique(marked, return_inverse=True, return_counts=True)
+            order = np.argsort(-counts, kind="stable")
+            rank = np.empty(len(order), np.int32)
+            rank[order] = np.arange(len(order), dtype=np.int32)
+            often = vocabulary[counts >= FREQUENT * len(marked)].view(np.int64)
+            sizes = np.diff(words.first).astype(np.int64) + 2
+            train = batch.column("train").to_numpy(zero_copy_only=False).astype(np.uint8)
+            packed = [pack(x) for x in (sizes, train, vocabulary[order], rank[tokens])]
+            ids = pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column("doc_id"))
+            columns = [pa.array([task + number]), pa.array([len(marked)]), pa.array([often]), ids, *(pa.array([x], pa.binary()) for x in packed)]
+            yield pa.RecordBatch.from_arrays(columns, names=["block", "n", "often", "ids", "sizes", "train", "vocabulary", "tokens"])
+
+    kind = dict(docs.dtypes)["doc_id"]
+    fields = f"block long, n long, often array<long>, ids array<{kind}>, sizes binary, train binary, vocabulary binary, tokens binary"
+    return docs.select("doc_id", "text", "train").mapInArrow(run, fields)
+
+
+def pair_hash(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Tells the pairs of one bucket apart, in 56 bits."""
+    return mix(mix(before) + word) >> np.uint64(8)
+
+
+class Block:
+    """The distinct words of a block, then its distinct pairs, and how often training texts hold them."""
+
+    def __init__(self, row: dict[str, bytes], buckets: Buckets) -> None:
+        vocabulary, tokens = unpack(row["vocabulary"], np.uint64), unpack(row["tokens"], np.int32).astype(np.int64)
+        self.vocabulary, self.sizes = vocabulary, unpack(row["sizes"], np.int64)
+        train = np.repeat(unpack(row["train"], np.uint8), self.sizes)
+        follows = np.flatnonzero(vocabulary[tokens] != START)
+        self.word_of = tokens[follows]
+        pairs, self.pair_of = np.unique(tokens[follows - 1] * len(vocabulary) + self.word_of, return_inverse=True)
+        self.first, self.second = np.divmod(pairs, len(vocabulary))
+        self.before = np.concatenate((np.full(len(vocabulary), ALONE, np.uint64), vocabulary[self.first]))
+        self.word = np.concatenate((vocabulary, vocabulary[self.second]))
+        counts = np.bincount(tokens, train, len(vocabulary)), np.bincount(self.pair_of, train[follows], len(pairs))
+        self.count = np.concatenate(counts).astype(np.int64)
+        self.bucket = buckets.of(self.before, self.word)
+
+    def _dealt(self, order: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        bucket = self.bucket[order]
+        for part in np.split(order, np.flatnonzero(np.diff(bucket)) + 1):
+            if len(part):
+                yield int(self.bucket[part[0]]), part
+
+    def counts(self) -> Iterator[tuple[int, bytes, bytes, bytes, bytes]]:
+        """For each bucket, the pairs of training texts: first words, how many pairs each begins, second words and counts."""
+        trained = np.flatnonzero(self.count)
+        for bucket, part in self._dealt(trained[np.argsort(self.bucket[trained], kind="stable")]):
+            before = self.before[part]
+            runs = np.concatenate(([0], np.flatnonzero(before[1:] != before[:-1]) + 1))
+            yield bucket, pack(before[runs]), pack(np.diff(runs, append=len(part)).astype(np.int64)), pack(self.word[part]), pack(self.count[part])
+
+    def order(self) -> tuple[np.ndarray, np.ndarray]:
+        """The order in which pairs are looked up, and their hashes. Sorted hashes take less space."""
+        hashes = pair_hash(self.before, self.word)
+        return np.lexsort((hashes, self.bucket)), hashes
+
+    def questions(self) -> Iterator[tuple[int, bytes, bytes]]:
+        """For each bucket, hashes and counts of all pairs."""
+        order, hashes = self.order()
+        for bucket, part in self._dealt(order):
+            yield bucket, pack(hashes[part]), pack(self.count[part])
+
+
+def _sent(blocks: DataFrame, buckets: Buckets, messages: Callable[[Block], Iterator[tuple]], names: list[str]) -> DataFrame:
+    """What all blocks send: one row for each block and bucket."""
 
-    return docs.select("text", "train").mapInArrow(run, "before long, word long, n long").groupBy("before", "word").agg(F.sum("n").alias("customers"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                for bucket, *packed in messages(Block(row, buckets)):
+                    yield pa.RecordBatch.from_pylist([{"block": row["block"], "bucket": bucket, **dict(zip(names, packed, strict=True))}])
 
+    fields = ", ".join(f"{n} binary" for n in names)
+    return blocks.select("block", "sizes", "train", "vocabulary", "tokens").mapInArrow(run, f"block long, bucket long, {fields}")
 
-def predict_pairs(pairs: DataFrame, seating: Seating = Seating()) -> tuple[DataFrame, int]:
-    """``before, word, seen, base, logp`` for every pair, and the number of training words.
 
-    ``seen`` tells if training texts hold the word, ``base`` is its log10 probability by count plus
-    one, and ``logp`` the model's log10 probability after the word before.
+def _joined(messages: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.concatenate([unpack(x, kind) for x in messages.column(name).to_pylist()])
+
+
+def count_pairs(docs: DataFrame) -> PairCounts:
+    """How often words and pairs of words stand in those texts whose ``train`` is true."""
+    if "doc_id" not in docs.columns:
+        docs = docs.withColumn("doc_id", F.lit(None).cast("long"))
+    tables = WorkTables(docs.sparkSession, "language-model")
+    blocks = tables.save(_blocks(docs), "blocks")
+    size = blocks.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    # A word with this share of all words has it in some block.
+    often = blocks.select(F.explode("often").alias("word"), (F.col("n") * FREQUENT).alias("n")).groupBy("word").agg(F.sum("n").alias("n"))
+    frequent = [r.word for r in often.orderBy(F.desc("n"), "word").limit(int(1 / FREQUENT)).collect()]
+    buckets = Buckets(1 + size // BUCKET_WORDS, np.append(np.array(frequent, np.int64).view(np.uint64), np.uint64(ALONE)))
+
+    def run(messages: pa.Table) -> pa.Table:
+        before, word = np.repeat(_joined(messages, "first", np.uint64), _joined(messages, "lengths", np.int64)), _joined(messages, "second", np.uint64)
+        _, one, which = np.unique(mix(before) + word, return_index=True, return_inverse=True)
+        customers = np.bincount(which, _joined(messages, "counts", np.int64)).astype(np.int64)
+        before, word = before[one], word[one]
+        kept = np.flatnonzero(customers > (before != ALONE))
+        bucket = np.full(len(kept), messages.column("bucket")[0].as_py())
+        return pa.table({"bucket": bucket, "before": before[kept].view(np.int64), "word": word[kept].view(np.int64), "customers": customers[kept]})
+
+    counted = _sent(blocks, buckets, Block.counts, ["first", "lengths", "second", "counts"]).groupBy("bucket").applyInArrow(run, "bucket long, before long, word long, customers long")
+    return PairCounts(blocks, buckets, tables.save(counted, "counted"), tables)
+
+
+@dataclass(frozen=True)
+class Model:
+    """The last sweeps: weights of a new table in the parent, and its customers; and the training words and vocabulary."""
+
+    seating: Seating
+    total: int
+    vocabulary: int
+    parents: list[tuple[float, float]]
+
+    def predict(self, block: Block, values: Callable[[int], np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each word of a block, if it is known and its log10 probability by count plus one; for each pair, the model's."""
+        s, d = self.seating, self.seating.discount
+        size, even = len(block.vocabulary), 1 / (self.vocabulary + 1)
+        customers = values(0)
+        count, customers = customers[:size], customers[size:]
+        mean = np.zeros(len(customers))
+        for i, (guests, spare) in enumerate(self.parents):
+            tables, sent, rooms = (values(1 + 3 * i + k) for k in range(3))
+            p = (sent[:size] - s.parent_discount * tables[:size]) / (s.parent_strength + guests) + spare * even
+            p = np.where(count > 0, p, spare * even)[block.second]
+            new = s.strength + d * rooms[:size][block.first]
+            seated = (customers - d * tables[size:] + new * p) / (s.strength + count[block.first])
+            mean += np.where(count[block.first] > 0, seated, p)
+        return count > 0, np.log10((count + 1) / float(self.total + self.vocabulary + 1)), np.log10(mean / len(self.parents))
+
+
+def _sweeps(pairs: PairCounts, seating: Seating) -> tuple[DataFrame, Model]:
+    """Seat all customers. Gives, for single words and repeated pairs, ``tables, sent, rooms`` of each averaged sweep.
+
+    For a word, these are its tables and customers in the parent, and the tables in its own restaurant.
     """
-    d, s = seating.discount, seating.strength
-    trained = pairs.where("customers > 0")
-    once = F.sum((F.col("customers") == 1).cast("long")).alias("once")
-    words = saved(trained.groupBy("word").agg(F.sum("customers").alias("count"), once), "language-model")
-    rooms = saved(trained.groupBy("before").agg(F.sum("customers").alias("size"), once), "language-model")
+    tables = pairs.tables
+    single = pairs.counted.where(F.col("before") == ALONE).drop("before").withColumnRenamed("customers", "count")
+    words = single.where(F.col("word") != START)
     total, vocabulary = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     even = 1 / (vocabulary + 1)
+    repeated = pairs.counted.where(F.col("before") != ALONE).withColumn("tables", F.lit(1).cast("long"))
+
+    def filled(key: str, columns: list[str], names: list[str]) -> DataFrame:
+        """Tables of each word in all restaurants, or of all words in each: its customers, less those who joined others."""
+        joined = repeated.groupBy(F.col(key).alias("word")).agg(*(F.sum(F.col("customers") - F.col(c)).alias(n) for c, n in zip(columns, names, strict=True)))
+        return single.join(joined, "word", "left").select("word", *((F.col("count") - F.coalesce(n, F.lit(0))).alias(n) for n in names))
 
-    repeated = saved(pairs.where("customers > 1").withColumn("tables", F.lit(1).cast("long")), "language-model")
     parent_tables = float(vocabulary)
-    samples = []
+    parents, samples = [], []
     for sweep in range(seating.sweeps):
-        sent = repeated.groupBy("word").agg(F.sum("tables").alias("more"))
-        parent = words.join(sent, "word", "left").select("word", (F.col("once") + F.coalesce("more", F.lit(0))).alias("customers"))
         opening = (seating.parent_strength + seating.parent_discount * parent_tables) * even
-        parent = saved(_seated(parent, F.lit(opening), seating.parent_discount, sweep), "language-model")
+        parent = filled("word", ["tables"], ["customers"]).where(F.col("word") != START)
+        parent = tables.save(_seated(parent, F.lit(opening), seating.parent_discount, sweep), f"parent-{sweep}")
         guests, parent_tables = (float(x or 0) for x in parent.agg(F.sum("customers"), F.sum("tables")).first())
         spare = (seating.parent_strength + seating.parent_discount * parent_tables) / (seating.parent_strength + guests)
-        single = parent.select("word", ((F.col("customers") - seating.parent_discount * F.col("tables")) / (seating.parent_strength + guests) + spare * even).alias("p"))
-        filled = repeated.groupBy("before").agg(F.sum("tables").alias("more"))
-        open_rooms = rooms.join(filled, "before", "left").select("before", (s + d * (F.col("once") + F.coalesce("more", F.lit(0)))).alias("new"))
         if sweep >= seating.sweeps - seating.averaged:
-            samples.append((single, spare * even, open_rooms, repeated.select("before", "word", "tables")))
+            i = len(parents)
+            parents.append((guests, spare))
+            samples.append(parent.select("word", F.col("tables").alias(f"tables{i}"), F.col("customers").alias(f"sent{i}")))
+            repeated = repeated.withColumn(f"tables{i}", F.col("tables"))
         if sweep < seating.sweeps - 1:
-            weighed = repeated.drop("tables").join(single, "word").join(open_rooms, "before")
-            chosen = _seated(weighed, F.col("p") * F.col("new"), d, sweep).select("before", "word", "customers", "tables")
-            repeated = saved(chosen, "language-model")
-
-    # Samples side by side, so that each table is joined to the pairs once.
-    numbers = range(len(samples))
-    for i, (single, _, open_rooms, tables) in enumerate(samples):
-        words = words.join(single.withColumnRenamed("p", f"p{i}"), "word")
-        rooms = rooms.join(open_rooms.withColumnRenamed("new", f"new{i}"), "before")
-        seats = tables.withColumnRenamed("tables", f"tables{i}")
-        repeated = seats if i == 0 else repeated.join(seats, ["before", "word"])
-    known = pairs.join(repeated, ["before", "word"], "left").join(rooms.drop("once"), "before", "left").join(words.drop("once"), "word", "left")
-    terms = []
-    for i in numbers:
-        p = F.coalesce(f"p{i}", F.lit(samples[i][1]))
-        tables = F.coalesce(f"tables{i}", F.least("customers", F.lit(1)))
-        terms.append(F.when(F.col("size").isNull(), p).otherwise((F.col("customers") - d * tables + F.col(f"new{i}") * p) / (s + F.col("size"))))
-    mean = sum(terms[1:], terms[0]) / len(terms)
-    base = F.log10((F.coalesce("count", F.lit(0)) + 1) / F.lit(float(total + vocabulary + 1)))
-    return known.select("before", "word", F.col("count").isNotNull().alias("seen"), base.alias("base"), F.log10(mean).alias("logp")), total
+            p = (F.col("customers") - seating.parent_discount * F.col("tables")) / (seating.parent_strength + guests) + spare * even
+            new = seating.strength + seating.discount * F.col("filled")
+            weighed = repeated.drop("tables").join(parent.select("word", p.alias("p")), "word")
+            weighed = weighed.join(filled("before", ["tables"], ["filled"]).select(F.col("word").alias("before"), new.alias("new")), "before")
+            # The order of the columns gives the order of the keys that seed the draws.
+            kept = ["before", "word", *(c for c in repeated.columns if c not in ("before", "word", "tables")), "p", "new"]
+            chosen = _seated(weighed.select(*kept), F.col("p") * F.col("new"), seating.discount, sweep).drop("p", "new")
+            repeated = tables.save(chosen, f"sweep-{sweep}")
+            tables.drop(f"sweep-{sweep - 1}")
+
+    numbers = range(len(parents))
+    rooms = filled("before", [f"tables{i}" for i in numbers], [f"rooms{i}" for i in numbers])
+    words = reduce(lambda a, b: a.join(b, "word", "left"), samples, single.select("bucket", F.lit(ALONE).cast("long").alias("before"), "word")).join(rooms, "word")
+    names = [f"{kind}{i}" for i in numbers for kind in ("tables", "sent", "rooms")]
+    seated = words.select("bucket", "before", "word", *(F.coalesce(c, F.lit(0)).alias(c) for c in names))
+    absent = [c if c in repeated.columns else F.lit(0).cast("long").alias(c) for c in names]
+    seated = tables.save(seated.union(repeated.select("bucket", "before", "word", *absent)), "seated")
+    tables.drop("counted", *(f"{kind}-{i}" for i in range(seating.sweeps) for kind in ("sweep", "parent")))
+    return seated, Model(seating, total, vocabulary, parents)
+
+
+def _in_blocks(pairs: PairCounts, seating: Seating, result: Callable[[pa.Table, Block, tuple[np.ndarray, ...]], pa.Table], fields: str) -> tuple[DataFrame, int]:
+    """``result`` of each block, given its row, its words and pairs and what the model predicts for them; and the number of training words."""
+    seated, model = _sweeps(pairs, seating)
+    buckets, names = pairs.buckets, seated.columns[3:]
+
+    def answer(messages: pa.Table, known: pa.Table) -> pa.Table:
+        asked = [unpack(x, np.uint64) for x in messages.column("hashes").to_pylist()]
+        ends = np.cumsum([len(x) for x in asked])[:-1]
+        hashes, which = np.unique(np.concatenate(asked), return_inverse=True)
+        customers = np.bincount(which, _joined(messages, "counts", np.int64)).astype(np.int64)
+        place = np.searchsorted(hashes, pair_hash(*(known.column(c).to_numpy().view(np.uint64) for c in ("before", "word"))))
+        answers = [[pack(x) for x in np.split(customers[which], ends)]]
+        for name in names:
+            # Pairs that do not repeat have a table for their one customer.
+            values = np.minimum(customers, 1) if name.startswith("tables") else np.zeros_like(customers)
+            values[place] = known.column(name).to_numpy()
+            answers.append([pack(x) for x in np.split(values[which], ends)])
+        return pa.table({"block": messages.column("block"), "bucket": messages.column("bucket"), "answers": pa.array(list(zip(*answers, strict=True)), pa.list_(pa.binary()))})
+
+    asked = _sent(pairs.blocks, buckets, Block.questions, ["hashes", "counts"]).groupBy("bucket").cogroup(seated.groupBy("bucket"))
+    answered = pairs.tables.save(asked.applyInArrow(answer, "block long, bucket long, answers array<binary>"), "answers")
+    pairs.tables.drop("seated")
+
+    def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        block = Block(texts.select(["sizes", "train", "vocabulary", "tokens"]).to_pylist()[0], buckets)
+        rows, order = answers.sort_by("bucket").column("answers").to_pylist(), block.order()[0]
+
+        def values(column: int) -> np.ndarray:
+            out = np.empty(len(order), np.int64)
+            out[order] = np.concatenate([unpack(r[column], np.int64) for r in rows])
+            return out
+
+        return result(texts, block, model.predict(block, values))
+
+    return pairs.blocks.drop("n", "often").groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(run, fields), model.total
+
+
+def predict_pairs(pairs: PairCounts, seating: Seating = Seating()) -> tuple[DataFrame, int]:
+    """``before, word, seen, base, logp`` for every pair, and the number of training words.
+
+    ``seen`` tells if training texts hold the word, ``base`` is its log10 probability by count plus
+    one, and ``logp`` the model's log10 probability after the word before.
+    """
+
+    def result(_: pa.Table, block: Block, predicted: tuple[np.ndarray, ...]) -> pa.Table:
+        seen, base, logp = predicted
+        before, word = (block.vocabulary[x].view(np.int64) for x in (block.first, block.second))
+        return pa.table({"before": before, "word": word, "seen": seen[block.second], "base": base[block.second], "logp": logp})
+
+    rows, total = _in_blocks(pairs, seating, result, "before long, word long, seen boolean, base double, logp double")
+    return rows.dropDuplicates(["before", "word"]), total
 
 
 def score_texts(docs: DataFrame, train: Column, seating: Seating = Seating()) -> DataFrame:
@@ -155,29 +374,15 @@ def score_texts(docs: DataFrame, train: Column, seating: Seating = Seating()) ->
     The model learns from the rows for which ``train`` is true. The perplexity of a text is
     ``10 ** (-score / n_tokens)``.
     """
-    docs = docs.select("doc_id", "text", F.coalesce(train, F.lit(False)).alias("train"), F.xxhash64("doc_id", "text").alias("key"))
-    predicted, total = predict_pairs(saved(count_pairs(docs), "language-model"), seating)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            before, word, owner = _pairs(batch.column("text"))
-            key = batch.column("key").to_numpy()[owner]
-            counts = pa.table({"key": key, "before": before, "word": word}).group_by(["key", "before", "word"]).aggregate([([], "count_all")])
-            yield from counts.rename_columns({"count_all": "n"}).select(["key", "before", "word", "n"]).to_batches()
-
-    n = F.col("n")
-    # Every text has one end, so the ends of a key count its equal rows.
-    copies = F.sum(F.when(F.col("word") == END, n).otherwise(0))
-    scores = (
-        docs.select("text", "key")
-        .mapInArrow(run, "key long, before long, word long, n long")
-        .join(predicted, ["before", "word"])
-        .groupBy("key")
-        .agg(
-            (F.sum(n) / copies).cast("long").alias("n_tokens"),
-            (F.sum(F.when(F.col("seen"), n).otherwise(0)) / copies).cast("long").alias("n_known"),
-            (F.sum(n * F.col("base")) / copies).alias("base_score"),
-            (F.sum(n * F.col("logp")) / copies).alias("score"),
-        )
-    )
-    return docs.select("doc_id", "key").join(scores, "key").select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
+    kind = dict(docs.dtypes)["doc_id"]
+
+    def result(texts: pa.Table, block: Block, predicted: tuple[np.ndarray, ...]) -> pa.Table:
+        seen, base, logp = predicted
+        starts = np.cumsum(block.sizes - 1) - (block.sizes - 1)
+        known, base, score = (np.add.reduceat(x, starts) for x in (seen[block.word_of].astype(np.int64), base[block.word_of], logp[block.pair_of]))
+        ids = texts.column("ids").combine_chunks().flatten()
+        return pa.table({"doc_id": ids, "n_tokens": block.sizes - 1, "n_known": known, "base_score": base, "score": score})
+
+    counted = count_pairs(docs.select("doc_id", "text", F.coalesce(train, F.lit(False)).alias("train")))
+    scores, total = _in_blocks(counted, seating, result, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")
+    return scores.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

@@ -51,6 +51,33 @@ def saved(rows: DataFrame, job: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class WorkTables:
+    """Tables that one run writes to a new folder of the shared one, and drops once it has used them."""
+
+    CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+    def __init__(self, spark: SparkSession, job: str) -> None:
+        self.spark, self.folder, self.names = spark, new_run_dir(spark, job), set()
+
+    def save(self, rows: DataFrame, name: str) -> DataFrame:
+        """The rows, written once. What was shuffled to make them is removed right away."""
+        path, before = f"{self.folder}/{name}", self.spark.conf.get(self.CLEANUP)
+        self.spark.conf.set(self.CLEANUP, "true")
+        try:
+            rows.write.option("compression", "zstd").parquet(path)
+        finally:
+            self.spark.conf.set(self.CLEANUP, before)
+        self.names.add(name)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        """Remove those of the named tables that this run has saved."""
+        for name in self.names.intersection(names):
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+            path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+            self.names.remove(name)
+
+
 def numbered(rows: DataFrame, group: str, order: list[str], job: str) -> DataFrame:
     """The rows with ``place``, their number from 0 in their ``group`` by ``order`` (nulls first), and ``total``, the group's rows.
 

@@ -2,15 +2,17 @@
 
 import math
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
 
-from ridewatch.llm import jaccard_join
+from ridewatch.llm import jaccard_join, language_model
 from ridewatch.llm.decontamination import contamination_report, remove_benchmark_text
 from ridewatch.llm.jaccard_join import keep_one_of_each, near_duplicate_texts
 from ridewatch.llm.language_model import count_pairs, predict_pairs, score_texts
 from ridewatch.llm.licenses import scan_licences
+from ridewatch.session import shared_root
 from pyspark.sql import functions as F
 
 
@@ -142,6 +144,31 @@ def test_model_beats_word_counts_on_held_out_text(spark):
     assert sum(r.score for r in held_out) > 0.6 * sum(r.base_score for r in held_out)
 
 
+def test_scores_do_not_depend_on_blocks_and_buckets(spark, monkeypatch):
+    rng = random.Random(11)
+    docs = documents(spark, [" ".join(prose(rng, rng.randrange(0, 90), 60)) for _ in range(80)] + [None])
+
+    def scores(parts):
+        return {r.doc_id: r for r in score_texts(docs.repartition(parts), F.col("doc_id") % 5 != 0).collect()}
+
+    one = scores(1)
+    monkeypatch.setattr(language_model, "BUCKET_WORDS", 300)
+    many = scores(6)
+    assert sorted(one) == sorted(many) == list(range(81))
+    for i, row in one.items():
+        assert row[:4] == many[i][:4]
+        assert row[4:] == pytest.approx(many[i][4:], abs=1e-9)
+
+
+def test_scoring_keeps_only_the_tables_that_its_result_reads(spark):
+    folder = Path(shared_root(spark).removeprefix("file:")) / "language-model"
+    before = set(folder.glob("*"))
+    scored = score_texts(documents(spark, ["a b a b c", "b a b", None]), F.lit(True))
+    left = {f.parent for run in set(folder.glob("*")) - before for f in run.rglob("*.parquet") if f.is_file()}
+    assert len(left) == 2  # the texts in blocks, and what was looked up for them
+    assert len(scored.collect()) == 3
+
+
 def test_licence_phrases_and_notices(spark):
     notice = "Licensed under the Apache License, Version 2.0"
     docs = documents(spark, [f"x {notice} y", "the MIT\nlicense and mit license", None, "apache and license", "MIT licenses"])
