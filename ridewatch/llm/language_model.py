@@ -11,7 +11,10 @@ A word that follows another only once always has one table, so sweeps touch repe
 Texts are kept in blocks of a few million words. A block sends each pair of words that it holds once,
 with its count, to the bucket of that pair. Buckets add up the counts, and later answer each block
 with the tables of its pairs. So what is shuffled are packed arrays with one entry per pair and block,
-whatever the number of texts. Nothing is gathered on the driver but totals and a bounded list of frequent words.
+whatever the number of texts. Single words have buckets of their own, which seat the parent's customers:
+in each sweep, a bucket of pairs tells them how many customers share a table, once per word, and gets
+back what it needs to seat its pairs anew. Nothing is gathered on the driver but totals and a bounded
+list of frequent words.
 
 A null text is empty: it is its end alone. Rows that are equal are scored each. Without any training
 text, all words are unknown and equally likely.
@@ -30,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridewatch.llm.tables import WorkTables, slices
-from ridewatch.llm.words import SPACED, hash_words, mix
+from ridewatch.llm.words import SPACED, ascending, distinct, hash_words, mix
 
 #: What stands before a word counted by itself, what a text ends with, and what stands before its first word.
 ALONE, END, START = 0, 1, 2
@@ -38,7 +41,9 @@ ALONE, END, START = 0, 1, 2
 #: Bytes of text in a block, and words of all texts for each bucket.
 BLOCK_BYTES = 12 << 20
 BUCKET_WORDS = 2_000_000
-#: Pairs that begin with a word of at least this share of all words are dealt over all buckets.
+#: Buckets of pairs for each bucket of single words.
+PAIR_BUCKETS = 6
+#: Pairs that begin with a word of at least this share of all words are dealt over all buckets of pairs.
 FREQUENT = 1 / 4000
 
 
@@ -56,20 +61,25 @@ class Seating:
 
 @dataclass(frozen=True)
 class Buckets:
-    """Where pairs of words are counted: by their first word, or by both where the first is frequent."""
+    """Where pairs of words are counted: by their first word, or by both where the first is frequent. Single words follow."""
 
     number: int
     frequent: np.ndarray
 
-    def of(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
-        both = np.isin(before, self.frequent)
-        place = mix(before ^ np.where(both, mix(word), np.uint64(0))) % np.uint64(self.number)
-        return place.astype(np.min_scalar_type(self.number))
+    def of_pairs(self, before: np.ndarray, word: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+        """The bucket of each pair; ``frequent`` tells if its first word is."""
+        return (mix(before ^ np.where(frequent, mix(word), np.uint64(0))) % np.uint64(self.number)).astype(np.int64)
+
+    def of_words(self, word: np.ndarray) -> np.ndarray:
+        return self.number + (mix(word) % np.uint64(1 + self.number // PAIR_BUCKETS)).astype(np.int64)
 
 
 @dataclass(frozen=True)
 class PairCounts:
-    """Texts in blocks, the buckets of their pairs, and ``bucket, before, word, customers`` of single words and of pairs that repeat."""
+    """Texts in blocks, the buckets of their pairs, and for each bucket its single words or repeated pairs with their customers.
+
+    ``names`` are a bucket's words. Pairs are their ``first`` and ``second`` places among these.
+    """
 
     blocks: DataFrame
     buckets: Buckets
@@ -77,47 +87,60 @@ class PairCounts:
     tables: WorkTables
 
 
+def noise(*keys: np.ndarray, sweep: int) -> np.ndarray:
+    """Seeds of the draws of a sweep: the xxHash64 of each row's keys, then of the sweep, each seeded by the one before."""
+    a, b, c, d, e = (np.uint64(x) for x in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
+
+    def turned(h: np.ndarray, bits: int) -> np.ndarray:
+        return (h << np.uint64(bits)) | (h >> np.uint64(64 - bits))
+
+    def finished(h: np.ndarray) -> np.ndarray:
+        h = (h ^ (h >> np.uint64(33))) * b
+        h = (h ^ (h >> np.uint64(29))) * c
+        return h ^ (h >> np.uint64(32))
+
+    h = np.full(len(keys[0]), 42, np.uint64)
+    for key in keys:
+        h = finished(turned((h + e + np.uint64(8)) ^ (turned(key * b, 31) * a), 27) * a + d)
+    return finished(turned((h + e + np.uint64(4)) ^ (np.full(1, sweep, np.uint64) * a), 23) * b + c)
+
+
 def seat(customers: np.ndarray, opening: np.ndarray, discount: float, noise: np.ndarray) -> np.ndarray:
     """Tables that the customers of each word fill, where ``opening`` is the weight of a new table.
 
     The first 32 customers are seated one by one and later ones in groups of a sixteenth of those
     seated, which open their expected number of tables. ``noise`` seeds each word's draws.
     """
-    tables, seated = np.minimum(customers, 1).astype(np.float64), 1
-    top = int(customers.max(initial=0))
+    top, seated = int(customers.max(initial=0)), 1
+    order = ascending((top - customers).view(np.uint64))  # those who still stand come first
+    standing, opening, noise = customers[order], opening[order], noise[order]
+    tables = np.minimum(standing, 1).astype(np.float64)
     while seated < top:
-        group = np.clip(customers - seated, 0, 1 if seated < 32 else seated // 16)
-        noise = mix(noise + np.uint64(0x9E3779B97F4A7C15))
+        n = len(standing) - int(np.searchsorted(standing[::-1], seated, "right"))
+        standing, opening, noise = standing[:n], opening[:n], mix(noise[:n] + np.uint64(0x9E3779B97F4A7C15))
+        size = 1 if seated < 32 else seated // 16
         draw = (noise >> np.uint64(11)).astype(np.float64) / 2.0**53
-        tables += np.floor(group * opening / (opening + seated - discount * tables) + draw) * (group > 0)
-        seated += 1 if seated < 32 else seated // 16
-    return np.clip(tables, np.minimum(customers, 1), customers).astype(np.int64)
-
-
-def _seated(rows: DataFrame, opening: Column, discount: float, sweep: int) -> DataFrame:
-    """``rows`` with ``tables``, from their ``customers``; ``noise`` makes the draws repeatable."""
-    names = [*rows.columns, "tables"]
-    keys = [c for c in names if c in ("before", "word")]
-    given = rows.select("*", opening.alias("opening"), F.xxhash64(*keys, F.lit(sweep)).alias("noise"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            tables = seat(b.column("customers").to_numpy(), b.column("opening").to_numpy(), discount, b.column("noise").to_numpy().view(np.uint64))
-            yield pa.RecordBatch.from_arrays([*b.columns[:-2], pa.array(tables)], names=names)
-
-    kinds = ", ".join(f"`{n}` {k}" for n, k in rows.dtypes)
-    return given.mapInArrow(run, f"{kinds}, tables long")
+        tables[:n] += np.floor(np.minimum(standing - seated, size) * opening / (opening + seated - discount * tables[:n]) + draw)
+        seated += size
+    out = np.empty(len(order), np.int64)
+    out[order] = tables
+    return np.clip(out, np.minimum(customers, 1), customers)
 
 
 def pack(values: np.ndarray) -> bytes:
-    """An array as compressed bytes, the first bytes of all numbers before their second ones."""
-    raw = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
-    return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
+    """Numbers from 0 on as compressed bytes: the first bytes of all numbers before their second ones, without leading zeros."""
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    raw = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize)[:, :width].T)
+    return raw.nbytes.to_bytes(8, "little") + bytes([width]) + pa.compress(raw, "zstd", asbytes=True)
 
 
 def unpack(data: bytes, kind: type) -> np.ndarray:
-    raw = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
-    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+    raw = pa.decompress(memoryview(data)[9:], int.from_bytes(data[:8], "little"), "zstd")
+    planes = np.frombuffer(raw, np.uint8).reshape(data[8], -1)
+    out = np.zeros((planes.shape[1], np.dtype(kind).itemsize), np.uint8)
+    for i, plane in enumerate(planes):
+        out[:, i] = plane
+    return out.view(kind).ravel()
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
@@ -128,17 +151,19 @@ def _blocks(docs: DataFrame) -> DataFrame:
         for number, batch in enumerate(slices(batches, max_bytes=BLOCK_BYTES)):
             words = hash_words(batch.column("text"), SPACED)
             edges = np.stack([words.first[:-1], words.first[1:]], 1).ravel()
-            marked = np.insert(words.hashes, edges, np.tile(np.array([START, END], np.uint64), batch.num_rows))
-            vocabulary, tokens, counts = np.unique(marked, return_inverse=True, return_counts=True)
+            one, which = distinct(words.hashes)
+            vocabulary = np.concatenate((np.array([START, END], np.uint64), words.hashes[one]))
+            tokens = np.insert(which + 2, edges, np.tile([0, 1], batch.num_rows))
+            counts = np.bincount(tokens)
             order = np.argsort(-counts, kind="stable")
             rank = np.empty(len(order), np.int32)
             rank[order] = np.arange(len(order), dtype=np.int32)
-            often = vocabulary[counts >= FREQUENT * len(marked)].view(np.int64)
+            often = vocabulary[counts >= FREQUENT * len(tokens)].view(np.int64)
             sizes = np.diff(words.first).astype(np.int64) + 2
             train = batch.column("train").to_numpy(zero_copy_only=False).astype(np.uint8)
             packed = [pack(x) for x in (sizes, train, vocabulary[order], rank[tokens])]
             ids = pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column("doc_id"))
-            columns = [pa.array([task + number]), pa.array([len(marked)]), pa.array([often]), ids, *(pa.array([x], pa.binary()) for x in packed)]
+            columns = [pa.array([task + number]), pa.array([len(tokens)]), pa.array([often]), ids, *(pa.array([x], pa.binary()) for x in packed)]
             yield pa.RecordBatch.from_arrays(columns, names=["block", "n", "often", "ids", "sizes", "train", "vocabulary", "tokens"])
 
     kind = dict(docs.dtypes)["doc_id"]
@@ -160,13 +185,17 @@ class Block:
         train = np.repeat(unpack(row["train"], np.uint8), self.sizes)
         follows = np.flatnonzero(vocabulary[tokens] != START)
         self.word_of = tokens[follows]
-        pairs, self.pair_of = np.unique(tokens[follows - 1] * len(vocabulary) + self.word_of, return_inverse=True)
-        self.first, self.second = np.divmod(pairs, len(vocabulary))
+        one, self.pair_of = distinct((tokens[follows - 1] * len(vocabulary) + self.word_of).view(np.uint64))
+        pairs = follows[one]
+        self.first, self.second = tokens[pairs - 1], tokens[pairs]
         self.before = np.concatenate((np.full(len(vocabulary), ALONE, np.uint64), vocabulary[self.first]))
         self.word = np.concatenate((vocabulary, vocabulary[self.second]))
         counts = np.bincount(tokens, train, len(vocabulary)), np.bincount(self.pair_of, train[follows], len(pairs))
         self.count = np.concatenate(counts).astype(np.int64)
-        self.bucket = buckets.of(self.before, self.word)
+        pair = slice(len(vocabulary), None)
+        frequent = np.isin(vocabulary, buckets.frequent)[self.first]
+        bucket = np.concatenate((buckets.of_words(vocabulary), buckets.of_pairs(self.before[pair], self.word[pair], frequent)))
+        self.bucket = bucket.astype(np.min_scalar_type(2 * buckets.number))
 
     def _dealt(self, order: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         bucket = self.bucket[order]
@@ -185,7 +214,8 @@ class Block:
     def order(self) -> tuple[np.ndarray, np.ndarray]:
         """The order in which pairs are looked up, and their hashes. Sorted hashes take less space."""
         hashes = pair_hash(self.before, self.word)
-        return np.lexsort((hashes, self.bucket)), hashes
+        order = ascending(hashes)
+        return order[np.argsort(self.bucket[order], kind="stable")], hashes
 
     def questions(self) -> Iterator[tuple[int, bytes, bytes]]:
         """For each bucket, hashes and counts of all pairs."""
@@ -208,6 +238,22 @@ def _sent(blocks: DataFrame, buckets: Buckets, messages: Callable[[Block], Itera
     return blocks.select("block", "sizes", "train", "vocabulary", "tokens").mapInArrow(run, f"block long, bucket long, {fields}")
 
 
+#: A bucket's single words or pairs, what a bucket of pairs asks one of words, and what it is answered.
+PACKED = {"bucket": "long", "words": "long", "total": "long"} | dict.fromkeys(("names", "first", "second", "customers", "tables"), "binary")
+ASKED = {"bucket": "long", "asker": "long"} | dict.fromkeys(("names", "second", "first"), "binary")
+TOLD = {"bucket": "long", "teller": "long", "guests": "long", "filled": "long"} | dict.fromkeys(("names", "tables", "sent", "rooms"), "binary")
+
+
+def _fields(kinds: dict[str, str]) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in kinds.items())
+
+
+def _row(kinds: dict[str, str], **values: int | np.ndarray) -> pa.Table:
+    """One row of packed arrays; what is not given is null."""
+    packed = {n: pack(v) if isinstance(v, np.ndarray) else v for n, v in values.items()}
+    return pa.table({n: pa.array([packed.get(n)], pa.int64() if kind == "long" else pa.binary()) for n, kind in kinds.items()})
+
+
 def _joined(messages: pa.Table, name: str, kind: type) -> np.ndarray:
     return np.concatenate([unpack(x, kind) for x in messages.column(name).to_pylist()])
 
@@ -222,18 +268,31 @@ def count_pairs(docs: DataFrame) -> PairCounts:
     # A word with this share of all words has it in some block.
     often = blocks.select(F.explode("often").alias("word"), (F.col("n") * FREQUENT).alias("n")).groupBy("word").agg(F.sum("n").alias("n"))
     frequent = [r.word for r in often.orderBy(F.desc("n"), "word").limit(int(1 / FREQUENT)).collect()]
-    buckets = Buckets(1 + size // BUCKET_WORDS, np.append(np.array(frequent, np.int64).view(np.uint64), np.uint64(ALONE)))
+    buckets = Buckets(1 + size // BUCKET_WORDS, np.array(frequent, np.int64).view(np.uint64))
 
     def run(messages: pa.Table) -> pa.Table:
+        bucket = messages.column("bucket")[0].as_py()
         before, word = np.repeat(_joined(messages, "first", np.uint64), _joined(messages, "lengths", np.int64)), _joined(messages, "second", np.uint64)
-        _, one, which = np.unique(mix(before) + word, return_index=True, return_inverse=True)
+        one, which = distinct(mix(mix(before) + word))
         customers = np.bincount(which, _joined(messages, "counts", np.int64)).astype(np.int64)
-        before, word = before[one], word[one]
-        kept = np.flatnonzero(customers > (before != ALONE))
-        bucket = np.full(len(kept), messages.column("bucket")[0].as_py())
-        return pa.table({"bucket": bucket, "before": before[kept].view(np.int64), "word": word[kept].view(np.int64), "customers": customers[kept]})
-
-    counted = _sent(blocks, buckets, Block.counts, ["first", "lengths", "second", "counts"]).groupBy("bucket").applyInArrow(run, "bucket long, before long, word long, customers long")
+        if bucket >= buckets.number:
+            order = ascending(word[one])
+            names, customers = word[one][order], customers[order]
+            words = customers[names != START]
+            return _row(PACKED, bucket=bucket, words=len(words), total=int(words.sum()), names=names, customers=customers)
+        one, customers = one[customers > 1], customers[customers > 1]
+        both = np.concatenate((before[one], word[one]))
+        named, place = distinct(both)
+        names = both[named]
+        order = np.argsort(buckets.of_words(names), kind="stable")
+        rank = np.empty(len(order), np.int32)
+        rank[order] = np.arange(len(order), dtype=np.int32)
+        first, second = np.split(rank[place], 2)
+        pairs = ascending(first.astype(np.uint64) * np.uint64(len(names)) + second.astype(np.uint64))  # takes less space
+        customers = customers[pairs]
+        return _row(PACKED, bucket=bucket, words=0, total=0, names=names[order], first=first[pairs], second=second[pairs], customers=customers, tables=np.ones_like(customers))
+
+    counted = _sent(blocks, buckets, Block.counts, ["first", "lengths", "second", "counts"]).groupBy("bucket").applyInArrow(run, _fields(PACKED))
     return PairCounts(blocks, buckets, tables.save(counted, "counted"), tables)
 
 
@@ -253,64 +312,95 @@ class Model:
         customers = values(0)
         count, customers = customers[:size], customers[size:]
         mean = np.zeros(len(customers))
+        samples = len(self.parents)
         for i, (guests, spare) in enumerate(self.parents):
-            tables, sent, rooms = (values(1 + 3 * i + k) for k in range(3))
-            p = (sent[:size] - s.parent_discount * tables[:size]) / (s.parent_strength + guests) + spare * even
+            tables, sent, rooms = (values(1 + i + k * samples) for k in range(3))
+            p = (sent - s.parent_discount * tables[:size]) / (s.parent_strength + guests) + spare * even
             p = np.where(count > 0, p, spare * even)[block.second]
-            new = s.strength + d * rooms[:size][block.first]
+            new = s.strength + d * rooms[block.first]
             seated = (customers - d * tables[size:] + new * p) / (s.strength + count[block.first])
             mean += np.where(count[block.first] > 0, seated, p)
         return count > 0, np.log10((count + 1) / float(self.total + self.vocabulary + 1)), np.log10(mean / len(self.parents))
 
 
-def _sweeps(pairs: PairCounts, seating: Seating) -> tuple[DataFrame, Model]:
-    """Seat all customers. Gives, for single words and repeated pairs, ``tables, sent, rooms`` of each averaged sweep.
+def _asked(pairs: DataFrame, buckets: Buckets) -> DataFrame:
+    """For each bucket of single words, how many customers joined the table of another, by their own word and by the one before."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            names = unpack(row["names"], np.uint64)
+            joined = unpack(row["customers"], np.int64) - unpack(row["tables"], np.int64)
+            second, first = (np.bincount(unpack(row[x], np.int32), joined, len(names)).astype(np.int64) for x in ("second", "first"))
+            bucket = buckets.of_words(names)
+            edges = [0, *(np.flatnonzero(np.diff(bucket)) + 1), len(names)]
+            for part in (slice(i, j) for i, j in zip(edges, edges[1:], strict=False) if i < j):
+                yield from _row(ASKED, bucket=int(bucket[part.start]), asker=row["bucket"], names=names[part], second=second[part], first=first[part]).to_batches()
+
+    return pairs.select("bucket", "names", "first", "second", "customers", "tables").mapInArrow(run, _fields(ASKED))
+
 
-    For a word, these are its tables and customers in the parent, and the tables in its own restaurant.
+def _parent(words: DataFrame, asked: DataFrame, opening: float, discount: float, sweep: int) -> DataFrame:
+    """Seat the parent's customers. Each bucket of words answers those that asked, and tells itself about all its words.
+
+    Of each word, ``tables`` and ``sent`` are its tables and customers in the parent, and ``rooms`` the
+    tables in its own restaurant: its customers, less those who joined others.
     """
-    tables = pairs.tables
-    single = pairs.counted.where(F.col("before") == ALONE).drop("before").withColumnRenamed("customers", "count")
-    words = single.where(F.col("word") != START)
-    total, vocabulary = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+
+    def run(words: pa.Table, asked: pa.Table) -> pa.Table:
+        row, bucket = words.to_pylist()[0], words.column("bucket")[0].as_py()
+        names, sent = unpack(row["names"], np.uint64), unpack(row["customers"], np.int64)
+        rooms, places = sent.copy(), []
+        for message in asked.to_pylist():
+            place = np.searchsorted(names, unpack(message["names"], np.uint64))
+            sent[place] -= unpack(message["second"], np.int64)
+            rooms[place] -= unpack(message["first"], np.int64)
+            places.append((message["asker"], place))
+        sent[names == START] = 0
+        tables = seat(sent, np.full(len(names), opening), discount, noise(names, sweep=sweep))
+        own = _row(TOLD, bucket=bucket, teller=bucket, guests=int(sent.sum()), filled=int(tables.sum()), names=names, tables=tables, sent=sent, rooms=rooms)
+        return pa.concat_tables([own, *(_row(TOLD, bucket=asker, teller=bucket, tables=tables[x], sent=sent[x], rooms=rooms[x]) for asker, x in places)])
+
+    return words.groupBy("bucket").cogroup(asked.groupBy("bucket")).applyInArrow(run, _fields(TOLD))
+
+
+def _sweeps(pairs: PairCounts, seating: Seating) -> tuple[DataFrame, Model]:
+    """Seat all customers. Gives the tables of each bucket in each averaged ``sample``; the first also names its words and pairs."""
+    tables, buckets = pairs.tables, pairs.buckets
+    words, repeated = pairs.counted.where(F.col("bucket") >= buckets.number), pairs.counted.where(F.col("bucket") < buckets.number)
+    total, vocabulary = words.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
     even = 1 / (vocabulary + 1)
-    repeated = pairs.counted.where(F.col("before") != ALONE).withColumn("tables", F.lit(1).cast("long"))
 
-    def filled(key: str, columns: list[str], names: list[str]) -> DataFrame:
-        """Tables of each word in all restaurants, or of all words in each: its customers, less those who joined others."""
-        joined = repeated.groupBy(F.col(key).alias("word")).agg(*(F.sum(F.col("customers") - F.col(c)).alias(n) for c, n in zip(columns, names, strict=True)))
-        return single.join(joined, "word", "left").select("word", *((F.col("count") - F.coalesce(n, F.lit(0))).alias(n) for n in names))
+    def seated_again(told: DataFrame, guests: float, spare: float, sweep: int) -> DataFrame:
+        def run(pairs: pa.Table, told: pa.Table) -> pa.Table:
+            row, told = pairs.to_pylist()[0], told.sort_by("teller")
+            if not told.num_rows:
+                return pairs
+            names, first, second = (unpack(row[x], kind) for x, kind in (("names", np.uint64), ("first", np.int32), ("second", np.int32)))
+            filled, sent, rooms = (_joined(told, x, np.int64) for x in ("tables", "sent", "rooms"))
+            p = (sent - seating.parent_discount * filled) / (seating.parent_strength + guests) + spare * even
+            new = seating.strength + seating.discount * rooms
+            chosen = seat(unpack(row["customers"], np.int64), p[second] * new[first], seating.discount, noise(names[first], names[second], sweep=sweep))
+            return pairs.set_column(pairs.column_names.index("tables"), "tables", pa.array([pack(chosen)], pa.binary()))
+
+        return repeated.groupBy("bucket").cogroup(told.groupBy("bucket")).applyInArrow(run, _fields(PACKED))
 
     parent_tables = float(vocabulary)
     parents, samples = [], []
     for sweep in range(seating.sweeps):
         opening = (seating.parent_strength + seating.parent_discount * parent_tables) * even
-        parent = filled("word", ["tables"], ["customers"]).where(F.col("word") != START)
-        parent = tables.save(_seated(parent, F.lit(opening), seating.parent_discount, sweep), f"parent-{sweep}")
-        guests, parent_tables = (float(x or 0) for x in parent.agg(F.sum("customers"), F.sum("tables")).first())
+        told = tables.save(_parent(words, _asked(repeated, buckets), opening, seating.parent_discount, sweep), f"parent-{sweep}")
+        guests, parent_tables = (float(x or 0) for x in told.agg(F.sum("guests"), F.sum("filled")).first())
         spare = (seating.parent_strength + seating.parent_discount * parent_tables) / (seating.parent_strength + guests)
         if sweep >= seating.sweeps - seating.averaged:
-            i = len(parents)
+            sample = F.lit(len(parents)).alias("sample")
             parents.append((guests, spare))
-            samples.append(parent.select("word", F.col("tables").alias(f"tables{i}"), F.col("customers").alias(f"sent{i}")))
-            repeated = repeated.withColumn(f"tables{i}", F.col("tables"))
+            named = [] if samples else ["names"]
+            samples.append(told.where("names is not null").select("bucket", sample, *named, "tables", "sent", "rooms"))
+            samples.append(repeated.select("bucket", sample, *named, *(["first", "second"] if named else []), "tables"))
         if sweep < seating.sweeps - 1:
-            p = (F.col("customers") - seating.parent_discount * F.col("tables")) / (seating.parent_strength + guests) + spare * even
-            new = seating.strength + seating.discount * F.col("filled")
-            weighed = repeated.drop("tables").join(parent.select("word", p.alias("p")), "word")
-            weighed = weighed.join(filled("before", ["tables"], ["filled"]).select(F.col("word").alias("before"), new.alias("new")), "before")
-            # The order of the columns gives the order of the keys that seed the draws.
-            kept = ["before", "word", *(c for c in repeated.columns if c not in ("before", "word", "tables")), "p", "new"]
-            chosen = _seated(weighed.select(*kept), F.col("p") * F.col("new"), seating.discount, sweep).drop("p", "new")
-            repeated = tables.save(chosen, f"sweep-{sweep}")
-            tables.drop(f"sweep-{sweep - 1}")
-
-    numbers = range(len(parents))
-    rooms = filled("before", [f"tables{i}" for i in numbers], [f"rooms{i}" for i in numbers])
-    words = reduce(lambda a, b: a.join(b, "word", "left"), samples, single.select("bucket", F.lit(ALONE).cast("long").alias("before"), "word")).join(rooms, "word")
-    names = [f"{kind}{i}" for i in numbers for kind in ("tables", "sent", "rooms")]
-    seated = words.select("bucket", "before", "word", *(F.coalesce(c, F.lit(0)).alias(c) for c in names))
-    absent = [c if c in repeated.columns else F.lit(0).cast("long").alias(c) for c in names]
-    seated = tables.save(seated.union(repeated.select("bucket", "before", "word", *absent)), "seated")
+            repeated = tables.save(seated_again(told.where(F.col("bucket") < buckets.number), guests, spare, sweep), f"sweep-{sweep}")
+
+    seated = tables.save(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), samples), "seated")
     tables.drop("counted", *(f"{kind}-{i}" for i in range(seating.sweeps) for kind in ("sweep", "parent")))
     return seated, Model(seating, total, vocabulary, parents)
 
@@ -318,20 +408,27 @@ def _sweeps(pairs: PairCounts, seating: Seating) -> tuple[DataFrame, Model]:
 def _in_blocks(pairs: PairCounts, seating: Seating, result: Callable[[pa.Table, Block, tuple[np.ndarray, ...]], pa.Table], fields: str) -> tuple[DataFrame, int]:
     """``result`` of each block, given its row, its words and pairs and what the model predicts for them; and the number of training words."""
     seated, model = _sweeps(pairs, seating)
-    buckets, names = pairs.buckets, seated.columns[3:]
+    buckets, samples = pairs.buckets, range(len(model.parents))
 
     def answer(messages: pa.Table, known: pa.Table) -> pa.Table:
         asked = [unpack(x, np.uint64) for x in messages.column("hashes").to_pylist()]
         ends = np.cumsum([len(x) for x in asked])[:-1]
-        hashes, which = np.unique(np.concatenate(asked), return_inverse=True)
+        hashes = np.concatenate(asked)
+        one, which = distinct(hashes)
+        hashes = hashes[one]
         customers = np.bincount(which, _joined(messages, "counts", np.int64)).astype(np.int64)
-        place = np.searchsorted(hashes, pair_hash(*(known.column(c).to_numpy().view(np.uint64) for c in ("before", "word"))))
-        answers = [[pack(x) for x in np.split(customers[which], ends)]]
-        for name in names:
-            # Pairs that do not repeat have a table for their one customer.
-            values = np.minimum(customers, 1) if name.startswith("tables") else np.zeros_like(customers)
-            values[place] = known.column(name).to_numpy()
-            answers.append([pack(x) for x in np.split(values[which], ends)])
+        # Pairs that do not repeat have a table for their one customer.
+        tables = [np.minimum(customers, 1) for _ in samples]
+        sent, rooms = ([np.zeros_like(customers) for _ in samples] for _ in range(2))
+        single = messages.column("bucket")[0].as_py() >= buckets.number
+        for row in known.sort_by("sample").to_pylist():
+            if row["sample"] == 0:
+                names = unpack(row["names"], np.uint64)
+                before, word = (np.full(len(names), ALONE, np.uint64), names) if single else (names[unpack(row[x], np.int32)] for x in ("first", "second"))
+                place = np.searchsorted(hashes, pair_hash(before, word))
+            for values, name in ((tables, "tables"), (sent, "sent"), (rooms, "rooms"))[: 3 if single else 1]:
+                values[row["sample"]][place] = unpack(row[name], np.int64)
+        answers = [[pack(x) for x in np.split(values[which], ends)] for values in (customers, *tables, *(sent + rooms if single else []))]
         return pa.table({"block": messages.column("block"), "bucket": messages.column("bucket"), "answers": pa.array(list(zip(*answers, strict=True)), pa.list_(pa.binary()))})
 
     asked = _sent(pairs.blocks, buckets, Block.questions, ["hashes", "counts"]).groupBy("bucket").cogroup(seated.groupBy("bucket"))
@@ -343,8 +440,10 @@ def _in_blocks(pairs: PairCounts, seating: Seating, result: Callable[[pa.Table,
         rows, order = answers.sort_by("bucket").column("answers").to_pylist(), block.order()[0]
 
         def values(column: int) -> np.ndarray:
-            out = np.empty(len(order), np.int64)
-            out[order] = np.concatenate([unpack(r[column], np.int64) for r in rows])
+            """Of all words and pairs, or of words alone, whose buckets come last."""
+            found = np.concatenate([unpack(r[column], np.int64) for r in rows if column < len(r)])
+            out = np.empty(len(found), np.int64)
+            out[order[len(order) - len(found) :]] = found
             return out
 
         return result(texts, block, model.predict(block, values))

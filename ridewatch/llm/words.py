@@ -52,6 +52,34 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
+def ascending(values: np.ndarray) -> np.ndarray:
+    """Places of unsigned 64-bit numbers in ascending order, equal ones by place.
+
+    Each number's place stands in its low bits while they are sorted, which is much faster than sorting
+    places. Where those bits would have told numbers apart, places are sorted after all.
+    """
+    low = np.uint64((1 << len(values).bit_length()) - 1)
+    keys = values << np.uint64(min(63, 64 - int(values.max(initial=0)).bit_length()))
+    keys &= ~low
+    keys |= np.arange(len(values), dtype=np.uint64)
+    keys.sort()
+    keys &= low
+    order = keys.view(np.int64)
+    found = values[order]
+    return order if (found[1:] >= found[:-1]).all() else np.argsort(values, kind="stable")
+
+
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first place of each distinct unsigned 64-bit number, in ascending order, and which of them each value is."""
+    order = ascending(values)
+    found = values[order]
+    new = np.ones(len(values), np.bool_)
+    np.not_equal(found[1:], found[:-1], out=new[1:])
+    which = np.empty(len(values), np.int64)
+    which[order] = np.cumsum(new) - 1
+    return order[new], which
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, dtype=np.uint64)
     out[0] = 1
@@ -97,15 +125,19 @@ def hash_words(texts: pa.Array, alphabet: Alphabet) -> Words:
     starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | edge[:-1]))
     ends = np.flatnonzero(inside[1:-1] & (~inside[2:] | edge[1:])) + 1
     hashes = np.empty(len(starts), np.uint64)
+    powers = inverse = np.empty(0, np.uint64)
     i = 0
     while i < len(starts):
         j = max(i + 1, int(np.searchsorted(ends, starts[i] + SLICE_BYTES, "right")))
         low, high = int(starts[i]), int(ends[j - 1])
-        terms = (data[low:high].astype(np.uint64) + np.uint64(1)) * _powers(_BASE, high - low)
+        if high - low > len(powers):
+            size = max(high - low, min(len(data), SLICE_BYTES))
+            powers, inverse = _powers(_BASE, size), _powers(_INVERSE, size)
+        terms = (data[low:high].astype(np.uint64) + np.uint64(1)) * powers[: high - low]
         total = np.zeros(high - low + 1, np.uint64)
         np.cumsum(terms, out=total[1:])
         s, e = starts[i:j] - low, ends[i:j] - low
-        hashes[i:j] = (total[e] - total[s]) * _powers(_INVERSE, high - low)[s]
+        hashes[i:j] = (total[e] - total[s]) * inverse[s]
         i = j
     return Words(data, mix(hashes), starts, ends, np.searchsorted(starts, offsets))
 

@@ -12,6 +12,7 @@ from ridewatch.llm.decontamination import contamination_report, remove_benchmark
 from ridewatch.llm.jaccard_join import keep_one_of_each, near_duplicate_texts
 from ridewatch.llm.language_model import count_pairs, predict_pairs, score_texts
 from ridewatch.llm.licenses import scan_licences
+from ridewatch.llm.words import ascending, distinct
 from ridewatch.session import shared_root
 from pyspark.sql import functions as F
 
@@ -160,6 +161,28 @@ def test_scores_do_not_depend_on_blocks_and_buckets(spark, monkeypatch):
         assert row[4:] == pytest.approx(many[i][4:], abs=1e-9)
 
 
+def test_pairs_are_kept_in_one_row_for_each_bucket(spark):
+    rng = random.Random(2)
+    docs = documents(spark, [" ".join(prose(rng, 80, 30)) for _ in range(40)]).withColumn("train", F.lit(True))
+    assert count_pairs(docs).counted.count() == 2  # pairs, and single words
+
+
+def test_draws_are_seeded_by_hashes_of_words(spark):
+    rows = spark.range(5).select((F.col("id") * -(10**17)).alias("a"), (F.col("id") * 10**18).alias("b"))
+    rows = rows.select("a", "b", F.xxhash64("a", "b", F.lit(3)).alias("seed")).collect()
+    a, b, seed = (np.array([r[i] for r in rows], np.int64).view(np.uint64) for i in range(3))
+    assert (language_model.noise(a, b, sweep=3) == seed).all()
+
+
+@pytest.mark.parametrize("values", [[], [0, 0], [5, 1, 5, 2**40, 1], [2**63 + 3, 2**63 + 1, 2**63 + 3, 2**63 + 2, 7]])
+def test_numbers_are_sorted_and_packed_exactly(values):
+    values = np.array(values, np.uint64)
+    one, which = distinct(values)
+    assert (ascending(values) == np.argsort(values, kind="stable")).all()
+    assert (values[one] == np.unique(values)).all() and (values[one][which] == values).all()
+    assert (language_model.unpack(language_model.pack(values), np.uint64) == values).all()
+
+
 def test_scoring_keeps_only_the_tables_that_its_result_reads(spark):
     folder = Path(shared_root(spark).removeprefix("file:")) / "language-model"
     before = set(folder.glob("*"))
